@@ -55,7 +55,7 @@ def _weighted_measures(weight: str) -> list[Column]:
     means = [F.try_divide(F.sum(F.col(src) * w), wsum(F.col(src))).alias(name) for name, src in METRIC_MEANS.items()]
     return [
         means[0],
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_ph"),
+        F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var)).alias("std_ph"),
         *means[1:],
         F.sum(F.col(weight)).cast("long").alias("sample_count"),
     ]

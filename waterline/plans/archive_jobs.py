@@ -226,3 +226,130 @@ def approx_hourly_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly approximate distinct sites of the decoded stream (batch form)."""
     rows = _decoded_stream_rows(spark, tables_dir)
     return chemistry_metrics(rows, distinct=APPROX).select("window", "WATERBODY_TYPE", "approx_unique_sites")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return.  Tests compare each job with its statement.
+
+_CLEAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _metrics_sql(rows: str, time_col: str = "ingestion_timestamp", seconds: int = 3600,
+                 distinct: str = "count(DISTINCT SITE_ID) AS unique_sites") -> str:
+    """Windowed chemistry metrics over the rows of ``rows`` (a FROM clause)."""
+    measures = f"""avg({_CLEAN.format(c='PH_LAB')}) AS avg_ph,
+  stddev_samp({_CLEAN.format(c='PH_LAB')}) AS std_ph,
+  avg({_CLEAN.format(c='SO4_UEQ_L')}) AS avg_sulfate,
+  avg({_CLEAN.format(c='CA_UEQ_L')}) AS avg_calcium,
+  avg({_CLEAN.format(c='ANC_UEQ_L')}) AS avg_anc,
+  count(*) AS sample_count"""
+    bucket = f"to_timestamp(floor(epoch_us({time_col}) / {seconds * 1_000_000}) * {seconds})"
+    return f"""SELECT {{'start': ws, 'end': ws + INTERVAL {seconds} SECOND}} AS "window", WATERBODY_TYPE,
+  {measures},
+  {distinct}
+FROM (SELECT {bucket} AS ws, * FROM {rows} WHERE {time_col} IS NOT NULL) r
+GROUP BY ws, WATERBODY_TYPE"""
+
+
+ARCHIVE_COLUMNS_SQL = """SELECT SITE_ID, PROGRAM_ID, DATE_SMP, SAMPLE_LOCATION, SAMPLE_TYPE, WATERBODY_TYPE,
+  PH_LAB, SO4_UEQ_L, CA_UEQ_L, ANC_UEQ_L, ingestion_timestamp, batch_id FROM measurements"""
+
+ARCHIVE_SCAN_SQL = ARCHIVE_COLUMNS_SQL
+
+NORMALIZE_MISSING_SQL = """SELECT
+  CASE WHEN SITE_ID = 'NaN' THEN NULL ELSE SITE_ID END AS SITE_ID,
+  CASE WHEN PROGRAM_ID = 'NaN' THEN NULL ELSE PROGRAM_ID END AS PROGRAM_ID,
+  DATE_SMP,
+  CASE WHEN SAMPLE_LOCATION = 'NaN' THEN NULL ELSE SAMPLE_LOCATION END AS SAMPLE_LOCATION,
+  CASE WHEN SAMPLE_TYPE = 'NaN' THEN NULL ELSE SAMPLE_TYPE END AS SAMPLE_TYPE,
+  CASE WHEN WATERBODY_TYPE = 'NaN' THEN NULL ELSE WATERBODY_TYPE END AS WATERBODY_TYPE,
+  CASE WHEN isnan(PH_LAB) THEN NULL ELSE PH_LAB END AS PH_LAB,
+  CASE WHEN isnan(SO4_UEQ_L) THEN NULL ELSE SO4_UEQ_L END AS SO4_UEQ_L,
+  CASE WHEN isnan(CA_UEQ_L) THEN NULL ELSE CA_UEQ_L END AS CA_UEQ_L,
+  CASE WHEN isnan(ANC_UEQ_L) THEN NULL ELSE ANC_UEQ_L END AS ANC_UEQ_L,
+  ingestion_timestamp, batch_id
+FROM measurements"""
+
+TIME_RANGE_FILTER_SQL = ARCHIVE_COLUMNS_SQL + """
+WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-04-01 00:00:00+00' AND TIMESTAMPTZ '2024-06-30 23:30:00+00'"""
+
+LOOKBACK_FILTER_SQL = ARCHIVE_COLUMNS_SQL + """
+WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 2000 DAY
+  AND TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
+
+HOURLY_METRICS_SQL = _metrics_sql("measurements")
+
+HOURLY_METRICS_FAN_OUT_SQL = _metrics_sql(
+    "(SELECT m.* FROM measurements m LEFT JOIN methods d ON m.PROGRAM_ID = d.PROGRAM_ID)"
+)
+
+SAMPLING_TIME_METRICS_SQL = _metrics_sql("measurements", time_col="DATE_SMP", seconds=86400)
+
+_SITE_COLUMNS = """s.PROGRAM_ID AS SITE_PROGRAM_ID, s.LATDD, s.LONDD, s.LATDD_CENTROID, s.LONDD_CENTROID,
+  s.SITE_NAME, s.COMID, s.FEATUREID, s.COUNTY, s.STATE, s.ECOREGION_I, s.ECOREGION_III, s.ECONAME_I,
+  s.LAKE_DEPTH_MAX, s.LAKE_DEPTH_MEAN, s.LAKE_AREA_HA, s.SITE_ELEV"""
+
+_M_COLUMNS = """m.SITE_ID, m.PROGRAM_ID, m.DATE_SMP, m.SAMPLE_LOCATION, m.SAMPLE_TYPE, m.WATERBODY_TYPE,
+  m.PH_LAB, m.SO4_UEQ_L, m.CA_UEQ_L, m.ANC_UEQ_L, m.ingestion_timestamp, m.batch_id"""
+
+ENRICH_SITES_SQL = f"""SELECT {_M_COLUMNS}, {_SITE_COLUMNS}
+FROM measurements m LEFT JOIN site_info s ON m.SITE_ID = s.SITE_ID"""
+
+ENRICH_METHODS_SQL = f"""SELECT {_M_COLUMNS}, d.PARAMETER, d.START_YEAR, d.END_YEAR, d.METHOD, d.METHOD_DESCRIPTION
+FROM measurements m LEFT JOIN methods d ON m.PROGRAM_ID = d.PROGRAM_ID"""
+
+ENRICH_GEO_SQL = f"""SELECT {_M_COLUMNS}, s.LATDD, s.LONDD, s.SITE_ELEV
+FROM measurements m LEFT JOIN site_info s ON m.SITE_ID = s.SITE_ID"""
+
+SERVING_PROJECTION_SQL = """SELECT ingestion_timestamp AS time, SITE_ID AS site_id, WATERBODY_TYPE AS waterbody_type,
+  CASE WHEN isnan(PH_LAB) THEN NULL ELSE PH_LAB END AS ph,
+  CASE WHEN isnan(SO4_UEQ_L) THEN NULL ELSE SO4_UEQ_L END AS sulfate,
+  CASE WHEN isnan(CA_UEQ_L) THEN NULL ELSE CA_UEQ_L END AS calcium,
+  CASE WHEN isnan(ANC_UEQ_L) THEN NULL ELSE ANC_UEQ_L END AS anc,
+  batch_id
+FROM measurements WHERE ingestion_timestamp IS NOT NULL"""
+
+ORPHAN_SAMPLES_SQL = """SELECT count(*) AS samples,
+  count(*) FILTER (WHERE SITE_ID IS NULL OR SITE_ID NOT IN (SELECT SITE_ID FROM site_info WHERE SITE_ID IS NOT NULL)) AS no_site,
+  count(*) FILTER (WHERE PROGRAM_ID IS NULL OR PROGRAM_ID NOT IN (SELECT PROGRAM_ID FROM methods WHERE PROGRAM_ID IS NOT NULL)) AS no_method
+FROM measurements"""
+
+STAGE_COUNTS_SQL = """SELECT
+  (SELECT count(*) FROM measurements) AS rows_read,
+  (SELECT count(*) FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-04-01 00:00:00+00'
+     AND TIMESTAMPTZ '2024-06-30 23:30:00+00') AS rows_in_range,
+  (SELECT count(*) FROM measurements m LEFT JOIN methods d ON m.PROGRAM_ID = d.PROGRAM_ID
+   WHERE m.ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-04-01 00:00:00+00'
+     AND TIMESTAMPTZ '2024-06-30 23:30:00+00') AS rows_after_join"""
+
+EMPTY_ARCHIVE_GUARD_SQL = "SELECT count(*) > 0 AS has_data FROM measurements"
+
+RANGE_REPROCESSING_SQL = _metrics_sql(
+    "(SELECT * FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+    " AND TIMESTAMPTZ '2024-06-30 23:30:00+00')"
+)
+
+DAILY_REPROCESSING_SQL = _metrics_sql(
+    "(SELECT * FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+    " - INTERVAL 2000 DAY AND TIMESTAMPTZ '2025-01-01 00:00:00+00')"
+)
+
+
+def _quarter_sql(version: str, start: str, end: str) -> str:
+    rows = (
+        f"(SELECT * FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '{start}+00'"
+        f" AND TIMESTAMPTZ '{end}+00')"
+    )
+    return f"SELECT '{version}' AS version_id, q.* FROM ({_metrics_sql(rows)}) q"
+
+
+VERSION_WRITE_SQL = "\nUNION ALL\n".join(
+    [
+        _quarter_sql("001", "2024-10-01 00:00:00", "2024-12-31 23:59:59.999999"),
+        _quarter_sql("002", "2024-07-01 00:00:00", "2024-09-30 23:59:59.999999"),
+    ]
+)
+
+VERSION_READ_SQL = _quarter_sql("002", "2024-07-01 00:00:00", "2024-09-30 23:59:59.999999")
+
+VERSION_CATALOG_SQL = "SELECT version_id FROM (VALUES ('001'), ('002'), ('003')) v(version_id)"
