@@ -114,8 +114,11 @@ def assemble_table(cells: DataFrame, clean: Callable[[Column], Column]) -> DataF
     """One row per sheet row below the header, rows of all files together, typed columns.
 
     Only the column list (names and types, a few rows) reaches the Spark
-    driver; the rows are pivoted by the executors.
+    driver; the rows are pivoted by the executors.  The cells are
+    checkpointed first, so every workbook is decoded once although the
+    column list and the pivot both read them.
     """
+    cells = cells.checkpoint(eager=True)
     types = column_types(cells, clean).orderBy("position", "clean_name").collect()
     names = [t.clean_name for t in types]
     data = named_cells(cells, clean).select(

@@ -38,18 +38,20 @@ RECORDS_TYPE = T.ArrayType(_RECORD_TEXT)
 
 _TEXT_FIELDS = TEXT_COLUMNS + ["DATE_SMP", "ingestion_timestamp"]
 _FIELD_ALT = "|".join(_TEXT_FIELDS)
-# A JSON number or a non-numeric number token right after a text field's key.
-_NUMBER_IN_TEXT_FIELD = r'("(?:' + _FIELD_ALT + r')"\s*:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-_NAN_IN_TEXT_FIELD = r'("(?:' + _FIELD_ALT + r')"\s*:\s*)(?:NaN|[+-]?Infinity|[+-]?INF)\b'
+# A JSON number, or a bare NaN / Infinity token, right after a text field's key.
+_NUMBER_IN_TEXT_FIELD = (
+    r'("(?:' + _FIELD_ALT + r')"\s*:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)'
+)
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 
 def message_text(value: Column) -> Column:
-    """The message value as text, with numbers in text fields quoted and bare NaN there nulled."""
-    text = value.cast("string")
-    text = F.regexp_replace(text, _NAN_IN_TEXT_FIELD, "$1null")
-    return F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    """The message value as text, with number tokens in text fields quoted as their JSON text.
+
+    A bare ``NaN`` there becomes the text ``NaN``, which typing turns into null.
+    """
+    return F.regexp_replace(value.cast("string"), _NUMBER_IN_TEXT_FIELD, '$1"$2"')
 
 
 def parse_records(value: Column) -> Column:
