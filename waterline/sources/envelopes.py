@@ -115,6 +115,12 @@ def sample_dates(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def unparseable_dates(dates: DataFrame) -> DataFrame:
+    """One row: how many records carry a sampling-date text that is not a date."""
+    bad = F.col("date_text").isNotNull() & F.col("DATE_SMP").isNull()
+    return dates.agg(F.count_if(bad).alias("unparseable_dates"))
+
+
 def read_envelope_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored copy of the broker's messages, read in batch."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from datetime import date, timedelta
 from xml.etree import ElementTree as ET
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,9 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 def number_text(value: float) -> str:
     """Shortest decimal form; whole numbers without a fraction."""
-    if value.is_integer() and abs(value) < 1e21:
+    if value.is_integer():
         return str(int(value))
-    return repr(value)
+    return np.format_float_positional(value, trim="-")
 
 
 def serial_date_text(serial: float) -> str:

@@ -7,8 +7,11 @@ or before that watermark; such rows are still in the raw archive, so
 reprocessing recovers them.
 
 The running maximum over all earlier messages is computed in two levels:
-per broker-time chunk (a small table, one row per chunk) and within each
-chunk, so no single task ever sees every message.
+messages are range-partitioned in broker order into chunks of about
+``CHUNK_MESSAGES`` messages (ranges come from sampling, so a busy hour is
+split like any other), a small table of per-chunk maxima gives the prefix
+over earlier chunks, and a window inside each chunk gives the rest.  No task
+holds more than one chunk of message summaries.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from waterline.operators.joins import broadcast_if_small
 from waterline.schemas import EVENT_TIME, MEASUREMENT_COLUMNS
 from waterline.sources import envelopes
 
-CHUNK_MICROS = 3_600_000_000
+CHUNK_MESSAGES = 200_000
 
 
 def late_rows(messages: DataFrame, delay_seconds: int = 3600, window_seconds: int = 3600) -> DataFrame:
@@ -28,8 +31,11 @@ def late_rows(messages: DataFrame, delay_seconds: int = 3600, window_seconds: in
     keep = ("partition", "offset", "timestamp")
     records = envelopes.decode(messages, keep=keep)
     per_message = records.groupBy(*keep).agg(F.max(EVENT_TIME).alias("_latest"))
-    chunk = F.floor(F.unix_micros("timestamp") / F.lit(CHUNK_MICROS))
-    per_message = per_message.withColumn("_chunk", chunk)
+    chunks = max(1, -(-per_message.count() // CHUNK_MESSAGES))
+    per_message = per_message.repartitionByRange(chunks, "timestamp", "partition", "offset").withColumn(
+        "_chunk", F.spark_partition_id()
+    )
+    per_message = per_message.checkpoint(eager=True)
 
     chunk_latest = per_message.groupBy("_chunk").agg(F.max("_latest").alias("_chunk_latest"))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
