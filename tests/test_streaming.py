@@ -97,3 +97,19 @@ def test_stream_equals_batch_on_stored_messages(spark, scratch):
     assert joined.where(F.col("e.sample_count") != F.col("s.sample_count")).count() == 0
     assert joined.where(F.col("e.unique_sites") != F.col("s.unique_sites")).count() == 0
     assert joined.where(F.abs(F.col("e.avg_ph") - F.col("s.avg_ph")) > 1e-9).count() == 0
+
+
+def test_sketch_sites_stay_within_bound_of_exact(spark):
+    from waterline.plans.archive_jobs import approx_hourly_sites
+
+    folder = tables("sf0.01")
+    approx = approx_hourly_sites(spark, folder).alias("a")
+    rows = envelopes.decode(envelopes.read_envelope_table(spark, f"{folder}/envelopes.parquet"))
+    exact = chemistry_metrics(rows, distinct=EXACT).alias("e")
+    joined = approx.join(
+        exact,
+        on=(F.col("a.window") == F.col("e.window")) & F.col("a.WATERBODY_TYPE").eqNullSafe(F.col("e.WATERBODY_TYPE")),
+    )
+    a, e = F.col("a.approx_unique_sites"), F.col("e.unique_sites")
+    assert joined.count() == exact.count()
+    assert joined.where((F.abs(a - e) > e * 0.15) | ((e <= 1) & (a != e))).count() == 0

@@ -8,6 +8,8 @@ before the shuffle and one hot window never gathers its raw rows in a task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,15 @@ from waterline.functions.cleaning import clean_chemistry
 from waterline.schemas import CHEMISTRY_COLUMNS, EVENT_TIME, GROUP_KEY, METRIC_MEANS
 
 EXACT = "exact"  # count_distinct, batch only
-APPROX = "approx"  # HyperLogLog++ sketch, constant state per group
+APPROX = "approx"  # HLL sketch, bounded state per group
 EXACT_SET = "set"  # size(collect_set), exact on a stream at the cost of state per site
 
 
+def sketch_log_k(rsd: float) -> int:
+    """HLL register-count exponent for a relative standard error (about 1.04 / sqrt(2^k))."""
+    return min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+
+
 def _distinct_sites(mode: str, rsd: float) -> tuple[str, Column]:
     site = F.col("SITE_ID")
     if mode == EXACT:
@@ -26,7 +33,10 @@ def _distinct_sites(mode: str, rsd: float) -> tuple[str, Column]:
     if mode == EXACT_SET:
         return "unique_sites", F.size(F.collect_set(site)).cast("long")
     if mode == APPROX:
-        return "approx_unique_sites", F.approx_count_distinct(site, rsd)
+        # The DataSketches HLL keeps small sets as exact coupon lists before
+        # switching to registers, so windows with a handful of sites are
+        # counted exactly; approx_count_distinct's dense registers are not.
+        return "approx_unique_sites", F.hll_sketch_estimate(F.hll_sketch_agg(site, sketch_log_k(rsd)))
     raise ValueError(f"unknown distinct mode {mode!r}")
 
 
