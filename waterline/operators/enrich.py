@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterline.functions.cleaning import nan_to_null
-from waterline.operators.joins import broadcast_if_small
+from waterline.operators.joins import broadcast_if_small, spread
 from waterline.schemas import GEO_COLUMNS
 
 SITE_PROGRAM = "SITE_PROGRAM_ID"
@@ -39,8 +39,12 @@ def with_geo(samples: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def with_methods(samples: DataFrame, methods: DataFrame) -> DataFrame:
-    """Attach every method of the sample's program (one row per matching method)."""
-    joined = samples.join(broadcast_if_small(methods), on="PROGRAM_ID", how="left")
+    """Attach every method of the sample's program (one row per matching method).
+
+    The output is many times the input, so a small input is first spread
+    over all cores.
+    """
+    joined = spread(samples).join(broadcast_if_small(methods), on="PROGRAM_ID", how="left")
     return joined.select(*samples.columns, *[c for c in methods.columns if c != "PROGRAM_ID"])
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from waterline.operators.joins import broadcast_if_small
 
-BUCKETS = 1024
-DIRECT_RANK_ROWS = 4096
+BUCKETS = 4096
+DIRECT_RANK_ROWS = 65_536
 MAX_ROUNDS = 64
 
 
@@ -29,14 +29,10 @@ def _targets(stats: DataFrame, keys: list[str], probabilities: list[float]) -> D
         pos = (F.col("n") - 1) * F.lit(float(p))
         rows.append(F.struct(F.floor(pos).cast("long").alias("k")))
         rows.append(F.struct(F.ceil(pos).cast("long").alias("k")))
-    exploded = stats.select(*keys, "n", "lo", "hi", F.explode(F.array(*rows)).alias("t"))
+    exploded = stats.select(*keys, "lo", "hi", F.explode(F.array(*rows)).alias("t"))
     return exploded.select(*keys, "t.k", "lo", "hi", F.lit(0).cast("long").alias("below")).distinct()
 
 
-def _settled(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    return df.select(*keys, "k", F.col(value).alias("value"))
-
-
 def exact_quantiles(
     values: DataFrame, keys: list[str], value_col: str, probabilities: list[float], work_dir: str | None = None
 ) -> DataFrame:
@@ -47,46 +43,53 @@ def exact_quantiles(
     statistics.  ``work_dir`` (a shared folder) stores the round state so the
     lineage stays short; without it the state is checkpointed to the
     session's checkpoint directory.
+
+    Every target rank of a group starts in the same interval ``[min, max]``.
+    Each round counts the values of every open interval into ``BUCKETS``
+    equal-width buckets (each value lies in at most one open interval of its
+    group, because intervals are buckets of earlier rounds), then moves each
+    target into the bucket holding its rank.
     """
-    spark = values.sparkSession
     vals = values.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+    stats = _cut(
+        vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")),
+        work_dir, "stats",
     )
-    stats = _cut(stats, work_dir, "stats")
-    active = _cut(_targets(stats, keys, probabilities), work_dir, "targets_0")
+    targets = _cut(_targets(stats, keys, probabilities), work_dir, "targets_0")
     found = []
     candidates = vals
     for round_no in range(MAX_ROUNDS):
-        collapsed = active.where(F.col("lo") == F.col("hi"))
-        found.append(_settled(collapsed, keys, "lo"))
-        active = active.where(F.col("lo") < F.col("hi"))
-        if active.isEmpty():
+        found.append(targets.where(F.col("lo") == F.col("hi")).select(*keys, "k", F.col("lo").alias("value")))
+        open_targets = targets.where(F.col("lo") < F.col("hi"))
+        if open_targets.isEmpty():
             break
-        joined = candidates.join(broadcast_if_small(active), on=keys).where(
-            (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
-        )
+        intervals = broadcast_if_small(open_targets.select(*keys, "lo", "hi", "below").distinct())
+        inside = candidates.join(intervals, on=keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
         width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
         offset = F.coalesce(F.floor(F.try_divide(F.col("_v") - F.col("lo"), width)), F.lit(0))
         bucket = F.least(offset, F.lit(BUCKETS - 1)).cast("int")
-        counts = joined.groupBy(*keys, "k", "below", bucket.alias("b")).agg(
+        counts = inside.groupBy(*keys, "lo", "below", bucket.alias("b")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
         )
-        w = Window.partitionBy(*keys, "k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy(*keys, "lo").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
         ranked = counts.withColumn("before", F.col("below") + F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-        chosen = ranked.where((F.col("before") <= F.col("k")) & (F.col("k") < F.col("before") + F.col("cnt")))
-        chosen = _cut(chosen.select(*keys, "k", "b", "cnt", "bmin", "bmax", "before"), work_dir, f"chosen_{round_no}")
+        chosen = open_targets.select(*keys, "k", "lo").join(ranked, on=[*keys, "lo"]).where(
+            (F.col("before") <= F.col("k")) & (F.col("k") < F.col("before") + F.col("cnt"))
+        )
+        chosen = _cut(chosen.select(*keys, "k", "cnt", "bmin", "bmax", "before"), work_dir, f"chosen_{round_no}")
         small = chosen.where((F.col("cnt") <= DIRECT_RANK_ROWS) & (F.col("bmin") < F.col("bmax")))
         if not small.isEmpty():
             found.append(_rank_directly(candidates, small, keys))
         nxt = chosen.where((F.col("cnt") > DIRECT_RANK_ROWS) | (F.col("bmin") == F.col("bmax")))
-        active = _cut(
+        targets = _cut(
             nxt.select(*keys, "k", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), F.col("before").alias("below")),
             work_dir,
             f"targets_{round_no + 1}",
         )
+        if targets.where(F.col("lo") < F.col("hi")).isEmpty():
+            continue
         # Later rounds only look at values inside some still-open interval.
-        candidates = _cut(_in_intervals(candidates, active, keys), work_dir, f"candidates_{round_no + 1}")
+        candidates = _cut(_in_intervals(candidates, targets, keys), work_dir, f"candidates_{round_no + 1}")
     else:
         raise RuntimeError("quantile refinement did not converge")
     order_stats = found[0]
@@ -95,14 +98,14 @@ def exact_quantiles(
     return _interpolate(stats, order_stats, keys, probabilities)
 
 
-def _in_intervals(candidates: DataFrame, active: DataFrame, keys: list[str]) -> DataFrame:
+def _in_intervals(candidates: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
     """Values inside an open interval of their group.
 
     The intervals of one group are buckets of earlier rounds, so two of them
     are either equal or disjoint; after ``distinct`` each value matches at
     most one and is kept once.
     """
-    intervals = active.select(*keys, "lo", "hi").distinct()
+    intervals = targets.where(F.col("lo") < F.col("hi")).select(*keys, "lo", "hi").distinct()
     inside = candidates.join(broadcast_if_small(intervals), on=keys).where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     )
@@ -110,12 +113,13 @@ def _in_intervals(candidates: DataFrame, active: DataFrame, keys: list[str]) ->
 
 
 def _rank_directly(candidates: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Settle targets whose bucket holds few values by ranking those values."""
-    bounds = broadcast_if_small(small.select(*keys, "k", "bmin", "bmax", "before"))
-    inside = candidates.join(bounds, on=keys).where((F.col("_v") >= F.col("bmin")) & (F.col("_v") <= F.col("bmax")))
-    w = Window.partitionBy(*keys, "k").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1 + F.col("before"))
-    return ranked.where(F.col("_r") == F.col("k")).select(*keys, "k", F.col("_v").alias("value"))
+    """Settle targets whose bucket holds few values by ranking that bucket's values once."""
+    buckets = broadcast_if_small(small.select(*keys, "bmin", "bmax", "before").distinct())
+    inside = candidates.join(buckets, on=keys).where((F.col("_v") >= F.col("bmin")) & (F.col("_v") <= F.col("bmax")))
+    w = Window.partitionBy(*keys, "bmin").orderBy("_v")
+    ranked = inside.select(*keys, "bmin", "_v", (F.row_number().over(w) - 1 + F.col("before")).alias("k"))
+    wanted = small.select(*keys, "bmin", "k")
+    return ranked.join(wanted, on=[*keys, "bmin", "k"]).select(*keys, "k", F.col("_v").alias("value"))
 
 
 def _interpolate(stats: DataFrame, order_stats: DataFrame, keys: list[str], probabilities: list[float]) -> DataFrame:

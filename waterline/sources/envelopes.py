@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from waterline.functions.cleaning import nan_text_to_null, nan_to_null
 from waterline.functions.timefmt import parse_publish_time, parse_sample_date
+from waterline.operators.joins import spread
 from waterline.schemas import MEASUREMENT_SCHEMA, TEXT_COLUMNS
 
 # Schema of the broker's records, as the Kafka source hands them over.
@@ -86,7 +87,7 @@ def typed_record(rec: Column) -> list[Column]:
 
 def explode_records(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: the kept columns, ``record_index`` and the text record ``rec``."""
-    parsed = df.select(*keep, parse_records(F.col(value_col)).alias("_records"))
+    parsed = spread(df).select(*keep, parse_records(F.col(value_col)).alias("_records"))
     exploded = parsed.select(*keep, F.posexplode("_records").alias("record_index", "rec"))
     return exploded.where(F.col("rec").isNotNull())
 
