@@ -85,7 +85,9 @@ def test_stream_equals_batch_on_stored_messages(spark, scratch):
     live = monitor.start_live_view(metrics, layout.live_view, layout.checkpoint("live"))
     monitor.await_all([raw, live])
     batch_rows = envelopes.decode(envelopes.read_envelope_table(spark, f"{folder}/envelopes.parquet"))
-    archived = spark.read.schema(batch_rows.schema).parquet(layout.raw_archive)
+    from waterline.sources.archive import read_archive
+
+    archived = read_archive(spark, layout.raw_archive)
     assert archived.exceptAll(batch_rows).count() == 0 and batch_rows.exceptAll(archived).count() == 0
     expected = chemistry_metrics(batch_rows, distinct=EXACT)
     streamed = spark.read.parquet(layout.live_view)

@@ -19,6 +19,7 @@ from waterline.operators.batching import backfill_stamp
 from waterline.plans.publish_jobs import verification_report
 from waterline.schemas import MEASUREMENT_SCHEMA
 from waterline.session import new_run_dir, table_path, use_utc
+from waterline.sources.archive import read_archive, write_archive
 from waterline.sources.workbooks import read_cells
 
 LOAD_TIME = "2025-01-01 00:00:00"
@@ -115,5 +116,5 @@ def workbook_backfill(spark: SparkSession, tables_dir: str, load_time: str = LOA
     out = new_run_dir(spark, "backfill")
     table = wb.assemble_table(_cells(spark, tables_dir, "/ltm/"), clean_fact_header)
     stamped = backfill_stamp(conform_samples(table), datetime.fromisoformat(load_time))
-    stamped.write.mode("overwrite").parquet(f"{out}/raw/backfill")
-    return spark.read.schema(MEASUREMENT_SCHEMA).parquet(f"{out}/raw/backfill")
+    write_archive(stamped, f"{out}/raw/backfill", mode="overwrite")
+    return read_archive(spark, f"{out}/raw/backfill")
