@@ -1,4 +1,4 @@
-"""Small hand-made sample frames for unit tests."""
+"""Small hand-made sample frames for unit tests; the values are made up."""
 
 from datetime import datetime, timezone
 

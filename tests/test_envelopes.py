@@ -15,6 +15,8 @@ def messages(spark, values):
     return spark.createDataFrame(rows, envelopes.ENVELOPE_SCHEMA)
 
 
+# Message payloads below are made up for the test, including the truncated
+# and mistyped ones.
 REC = ('{"SITE_ID": "S1", "PROGRAM_ID": "P1", "DATE_SMP": "2020-01-02 00:00:00", "SAMPLE_LOCATION": " Inlet ",'
        ' "SAMPLE_TYPE": "ROUTINE", "WATERBODY_TYPE": "lake", "PH_LAB": 6.5, "SO4_UEQ_L": 10, "CA_UEQ_L": 2.5,'
        ' "ANC_UEQ_L": -3.25, "ingestion_timestamp": "2024-03-05T10:32:39.123456", "batch_id": 4}')

@@ -1,4 +1,4 @@
-"""Profiling jobs against their reference SQL."""
+"""Profiling jobs against their equivalent SQL."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_profile_matches_reference_sql(spark, scale, job, sql):
+def test_profile_matches_equivalent_sql(spark, scale, job, sql):
     folder = tables(scale)
     actual = spark_frame(job(spark, folder))
     expected = duck_frame(duck(folder), sql)

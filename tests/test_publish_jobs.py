@@ -1,4 +1,4 @@
-"""Publishing jobs: reference SQL, the JSON round trip and previews."""
+"""Publishing jobs: equivalent SQL, the JSON round trip and previews."""
 
 import json
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_publish_job_matches_reference_sql(spark, scale, job, sql):
+def test_publish_job_matches_equivalent_sql(spark, scale, job, sql):
     folder = tables(scale)
     assert_same_rows(spark_frame(job(spark, folder)), duck_frame(duck(folder), sql))
 

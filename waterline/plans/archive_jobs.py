@@ -228,7 +228,7 @@ def approx_hourly_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chemistry_metrics(rows, distinct=APPROX).select("window", "WATERBODY_TYPE", "approx_unique_sites")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Equivalent SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return.  Tests compare each job with its statement.
 
 _CLEAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"

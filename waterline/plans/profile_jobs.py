@@ -151,7 +151,7 @@ def profiling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 def _columns_sql(table: str) -> str:
     return f"(SELECT count(*) FROM (DESCRIBE SELECT * FROM {table}))::INTEGER"

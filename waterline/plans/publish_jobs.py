@@ -92,7 +92,7 @@ def describe_tables(tables: dict[str, DataFrame], n: int = 5) -> dict[str, tuple
     return {name: (df.schema.simpleString(), df.limit(n)) for name, df in tables.items()}
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 _SAMPLE_COLUMNS = """SITE_ID, PROGRAM_ID, DATE_SMP, SAMPLE_LOCATION, SAMPLE_TYPE, WATERBODY_TYPE,
   PH_LAB, SO4_UEQ_L, CA_UEQ_L, ANC_UEQ_L"""
