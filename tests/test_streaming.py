@@ -115,3 +115,17 @@ def test_sketch_sites_stay_within_bound_of_exact(spark):
     a, e = F.col("a.approx_unique_sites"), F.col("e.unique_sites")
     assert joined.count() == exact.count()
     assert joined.where((F.abs(a - e) > e * 0.15) | ((e <= 1) & (a != e))).count() == 0
+
+
+def test_unparseable_messages_are_counted_on_the_stream(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    # Made up for the test: one good message, one truncated and one that is not JSON.
+    good = json.dumps([_record("S1", "10:00")])
+    rows = [(None, v.encode(), "wq", 0, i, datetime(2024, 1, 1), 0) for i, v in enumerate([good, '[{"SITE_', "oops"])]
+    spark.createDataFrame(rows, envelopes.ENVELOPE_SCHEMA).coalesce(1).write.parquet(landing)
+    messages = envelopes.read_envelope_files_stream(spark, landing)
+    layout = monitor.StreamLayout(os.path.join(scratch, "out"))
+    query = monitor.start_raw_archive(monitor.decode_stream(messages), layout.raw_archive, layout.checkpoint("raw"))
+    monitor.await_all([query])
+    assert monitor.unparseable_count(query) == 2
+    assert spark.read.parquet(layout.raw_archive).count() == 1

@@ -84,9 +84,25 @@ def dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load both catalogues; report each stored table's rows and columns."""
     out = new_run_dir(spark, "dimensions")
     cells = _cells(spark, tables_dir, "/sites/", "/methods/")
-    stored = {}
-    for name, fragment in (("site_info", "/sites/"), ("methods", "/methods/")):
-        stored[name] = load_dimension(cells.where(F.col("path").contains(fragment)), f"{out}/{name}")
+    return load_dimensions(cells, {"site_info": f"{out}/site_info", "methods": f"{out}/methods"})
+
+
+_CATALOG_FOLDERS = {"site_info": "/sites/", "methods": "/methods/"}
+
+
+def load_dimensions(cells: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Load every catalogue even when one fails; succeed only when all are stored.
+
+    Returns the row and column counts of the stored tables, read back.
+    """
+    stored, failures = {}, {}
+    for name, path in targets.items():
+        try:
+            stored[name] = load_dimension(cells.where(F.col("path").contains(_CATALOG_FOLDERS[name])), path)
+        except Exception as exc:  # keep loading the other catalogue, then report both
+            failures[name] = exc
+    if failures:
+        raise RuntimeError(f"dimension load failed for {sorted(failures)}") from next(iter(failures.values()))
     return verification_report(stored)
 
 
