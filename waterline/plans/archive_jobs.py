@@ -34,6 +34,7 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded_stream_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
     return envelopes.decode(envelopes.read_envelope_table(spark, table_path(tables_dir, "envelopes")))
 
 
@@ -131,21 +132,17 @@ def range_reprocessing(
         spark, table_path(tables_dir, "measurements"), root, start, end, version_id, methods, fan_out
     )
     if path is None:
-        return spark.createDataFrame([], read_versions_schema(spark))
+        return spark.createDataFrame([], metrics_schema())
     return read_versions(spark, root, version_id).drop("version_id")
 
 
-def read_versions_schema(spark: SparkSession) -> T.StructType:
-    return metrics_schema()
-
-
 def daily_reprocessing_job(spark: SparkSession, tables_dir: str, run_time="2025-01-01 00:00:00") -> DataFrame:
     """The nightly trailing-2,000-day run, returning the rows of its version."""
     use_utc(spark)
     root = new_run_dir(spark, "versions")
     _, path, _ = daily_reprocessing(spark, table_path(tables_dir, "measurements"), root, utc(run_time))
     if path is None:
-        return spark.createDataFrame([], read_versions_schema(spark))
+        return spark.createDataFrame([], metrics_schema())
     label = path.rsplit("=", 1)[1]
     return read_versions(spark, root, label).drop("version_id")
 
