@@ -231,7 +231,7 @@ def approx_hourly_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 _CLEAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
-def _metrics_sql(rows: str, time_col: str = "ingestion_timestamp", seconds: int = 3600,
+def metrics_sql(rows: str, time_col: str = "ingestion_timestamp", seconds: int = 3600,
                  distinct: str = "count(DISTINCT SITE_ID) AS unique_sites") -> str:
     """Windowed chemistry metrics over the rows of ``rows`` (a FROM clause)."""
     measures = f"""avg({_CLEAN.format(c='PH_LAB')}) AS avg_ph,
@@ -274,13 +274,13 @@ LOOKBACK_FILTER_SQL = ARCHIVE_COLUMNS_SQL + """
 WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 2000 DAY
   AND TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
 
-HOURLY_METRICS_SQL = _metrics_sql("measurements")
+HOURLY_METRICS_SQL = metrics_sql("measurements")
 
-HOURLY_METRICS_FAN_OUT_SQL = _metrics_sql(
+HOURLY_METRICS_FAN_OUT_SQL = metrics_sql(
     "(SELECT m.* FROM measurements m LEFT JOIN methods d ON m.PROGRAM_ID = d.PROGRAM_ID)"
 )
 
-SAMPLING_TIME_METRICS_SQL = _metrics_sql("measurements", time_col="DATE_SMP", seconds=86400)
+SAMPLING_TIME_METRICS_SQL = metrics_sql("measurements", time_col="DATE_SMP", seconds=86400)
 
 _SITE_COLUMNS = """s.PROGRAM_ID AS SITE_PROGRAM_ID, s.LATDD, s.LONDD, s.LATDD_CENTROID, s.LONDD_CENTROID,
   s.SITE_NAME, s.COMID, s.FEATUREID, s.COUNTY, s.STATE, s.ECOREGION_I, s.ECOREGION_III, s.ECONAME_I,
@@ -321,12 +321,12 @@ STAGE_COUNTS_SQL = """SELECT
 
 EMPTY_ARCHIVE_GUARD_SQL = "SELECT count(*) > 0 AS has_data FROM measurements"
 
-RANGE_REPROCESSING_SQL = _metrics_sql(
+RANGE_REPROCESSING_SQL = metrics_sql(
     "(SELECT * FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2024-04-01 00:00:00+00'"
     " AND TIMESTAMPTZ '2024-06-30 23:30:00+00')"
 )
 
-DAILY_REPROCESSING_SQL = _metrics_sql(
+DAILY_REPROCESSING_SQL = metrics_sql(
     "(SELECT * FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00'"
     " - INTERVAL 2000 DAY AND TIMESTAMPTZ '2025-01-01 00:00:00+00')"
 )
@@ -337,7 +337,7 @@ def _quarter_sql(version: str, start: str, end: str) -> str:
         f"(SELECT * FROM measurements WHERE ingestion_timestamp BETWEEN TIMESTAMPTZ '{start}+00'"
         f" AND TIMESTAMPTZ '{end}+00')"
     )
-    return f"SELECT '{version}' AS version_id, q.* FROM ({_metrics_sql(rows)}) q"
+    return f"SELECT '{version}' AS version_id, q.* FROM ({metrics_sql(rows)}) q"
 
 
 VERSION_WRITE_SQL = "\nUNION ALL\n".join(
@@ -350,3 +350,65 @@ VERSION_WRITE_SQL = "\nUNION ALL\n".join(
 VERSION_READ_SQL = _quarter_sql("002", "2024-07-01 00:00:00", "2024-09-30 23:59:59.999999")
 
 VERSION_CATALOG_SQL = "SELECT version_id FROM (VALUES ('001'), ('002'), ('003')) v(version_id)"
+
+
+def decoded_sql(extra: str = "") -> str:
+    """Records decoded from ``envelopes``: arrays of objects, or a bare object as one record."""
+    def text(field: str) -> str:
+        v = f"json_extract_string(rec, '$.{field}')"
+        return f"CASE WHEN {v} = 'NaN' THEN NULL ELSE {v} END AS {field}"
+
+    def number(field: str) -> str:
+        v = f"TRY_CAST(json_extract_string(rec, '$.{field}') AS DOUBLE)"
+        return f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS {field}"
+
+    def moment(field: str, sep: str) -> str:
+        v = f"json_extract_string(rec, '$.{field}')"
+        return (f"(coalesce(try_strptime({v}, '%Y-%m-%d{sep}%H:%M:%S.%f'), "
+                f"try_strptime({v}, '%Y-%m-%d{sep}%H:%M:%S')) AT TIME ZONE 'UTC') AS {field}")
+
+    batch = "TRY_CAST(json_extract_string(rec, '$.batch_id') AS DOUBLE)"
+    columns = ",\n  ".join([
+        text("SITE_ID"), text("PROGRAM_ID"), moment("DATE_SMP", " "), text("SAMPLE_LOCATION"),
+        text("SAMPLE_TYPE"), text("WATERBODY_TYPE"), number("PH_LAB"), number("SO4_UEQ_L"),
+        number("CA_UEQ_L"), number("ANC_UEQ_L"), moment("ingestion_timestamp", "T"),
+        f"CASE WHEN {batch} = floor({batch}) THEN TRY_CAST({batch} AS INTEGER) END AS batch_id",
+    ])
+    return f"""(WITH msgs AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS txt FROM envelopes
+), parsed AS (
+  SELECT "partition", "offset", "timestamp",
+    CASE WHEN NOT coalesce(json_valid(txt), false) THEN NULL
+         WHEN json_type(txt) = 'OBJECT' THEN [json(txt)]
+         WHEN json_type(txt) = 'ARRAY' THEN json_extract(txt, '$[*]') END AS recs
+  FROM msgs
+), usable AS (
+  SELECT * FROM parsed WHERE recs IS NOT NULL
+    AND coalesce(list_bool_and(list_transform(recs, lambda r: json_type(r) IN ('OBJECT', 'NULL'))), true)
+), records AS (
+  SELECT "partition", "offset", "timestamp", unnest(recs) AS rec, unnest(range(len(recs))) AS record_index
+  FROM usable
+)
+SELECT {extra}{columns}
+FROM records WHERE json_type(rec) = 'OBJECT')"""
+
+
+DECODED_SQL = decoded_sql()
+
+STREAM_DECODE_SQL = f"SELECT * FROM {DECODED_SQL} d"
+
+UNPARSEABLE_MESSAGES_SQL = """SELECT "partition", "offset" FROM envelopes
+WHERE NOT coalesce(json_valid(decode(value)), false)
+   OR json_type(decode(value)) NOT IN ('ARRAY', 'OBJECT')
+   OR (json_type(decode(value)) = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(
+        json_extract(decode(value), '$[*]'), lambda r: json_type(r) IN ('OBJECT', 'NULL'))), true))"""
+
+PARSE_SAMPLE_DATES_SQL = f"""SELECT "partition", "offset", record_index::INTEGER AS record_index,
+  date_text, DATE_SMP
+FROM {decoded_sql(extra='"partition", "offset", record_index, '
+                          "CASE WHEN json_extract_string(rec, '$.DATE_SMP') = 'NaN' THEN NULL "
+                          "ELSE json_extract_string(rec, '$.DATE_SMP') END AS date_text, ")} d"""
+
+ARCHIVE_COMBINE_SQL = f"{ARCHIVE_COLUMNS_SQL}\nUNION ALL\nSELECT * FROM {DECODED_SQL} d"
+
+COMBINED_HOURLY_METRICS_SQL = metrics_sql(f"({ARCHIVE_COMBINE_SQL})")
