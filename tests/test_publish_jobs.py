@@ -17,6 +17,7 @@ CASES = [
     (jobs.batch_totals, jobs.BATCH_TOTALS_SQL),
     (jobs.envelope_roundtrip, jobs.ENVELOPE_ROUNDTRIP_SQL),
     (jobs.load_verification, jobs.LOAD_VERIFICATION_SQL),
+    (jobs.table_publication, jobs.TABLE_PUBLICATION_SQL),
 ]
 
 

@@ -131,3 +131,25 @@ LOAD_VERIFICATION_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (DESCRIBE SELECT * FROM {t}))::INTEGER AS column_count FROM {t}"
     for t in ["measurements", "site_info", "methods"]
 )
+
+
+def _publication_sql() -> str:
+    def dbl(c: str) -> str:
+        return f"'{c}', CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+    fields = ", ".join([
+        "'SITE_ID', SITE_ID", "'PROGRAM_ID', PROGRAM_ID",
+        "'DATE_SMP', strftime(DATE_SMP AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')",
+        "'SAMPLE_LOCATION', SAMPLE_LOCATION", "'SAMPLE_TYPE', SAMPLE_TYPE", "'WATERBODY_TYPE', WATERBODY_TYPE",
+        dbl("PH_LAB"), dbl("SO4_UEQ_L"), dbl("CA_UEQ_L"), dbl("ANC_UEQ_L"),
+        "'ingestion_timestamp', '2025-01-01T00:00:00.000000'", "'batch_id', batch_id",
+    ])
+    return f"""WITH n AS (SELECT (row_number() OVER () - 1) AS row_index, * EXCLUDE (batch_id) FROM measurements),
+b AS (SELECT (floor(row_index / 10) + 1)::INTEGER AS batch_id, * EXCLUDE (batch_id) FROM
+      (SELECT *, 0 AS batch_id FROM n) x)
+SELECT batch_id, count(*)::INTEGER AS record_count,
+  '[' || string_agg(json_object({fields})::VARCHAR, ',' ORDER BY row_index) || ']' AS value
+FROM b GROUP BY batch_id"""
+
+
+TABLE_PUBLICATION_SQL = _publication_sql()
