@@ -18,7 +18,7 @@ from waterline.operators import typing as wb
 from waterline.operators.batching import backfill_stamp
 from waterline.plans.publish_jobs import verification_report
 from waterline.schemas import MEASUREMENT_SCHEMA
-from waterline.session import new_run_dir, table_path, use_utc
+from waterline.session import limit_arrow_batches, new_run_dir, table_path, use_utc
 from waterline.sources.archive import read_archive, write_archive
 from waterline.sources.workbooks import read_cells
 
@@ -27,6 +27,7 @@ LOAD_TIME = "2025-01-01 00:00:00"
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(tables_dir, "workbooks"))
 
 
