@@ -79,3 +79,27 @@ def test_approx_quartiles_are_group_values_near_the_rank(spark):
     (row,) = profiling.approx_box_statistics(df, ["g", "column_name"]).collect()
     for q, p in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
         assert q in set(xs) and abs(q - p * len(xs)) <= max(1, 0.001 * len(xs))
+
+
+def test_exact_quantiles_over_many_refinement_rounds(spark, monkeypatch):
+    import numpy as np
+
+    from waterline.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    monkeypatch.setattr(quantiles, "DIRECT_RANK_ROWS", 8)
+    rng = np.random.default_rng(7)
+    groups = {
+        "hot": np.concatenate([np.round(rng.lognormal(1, 2, 3000), 3), np.full(1500, 2.5)]),
+        "mid": np.round(rng.normal(0, 1, 700), 4),
+        "tiny": np.array([3.0, -1.0]),
+        "flat": np.full(40, 7.0),
+        "spread": np.array([-9999.0, 0.0, 1e-12, 2e-12, 5.0, 1e6] * 5),
+    }
+    rows = [(g, float(x)) for g, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.q_0, r.q_1, r.q_2) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    for g, xs in groups.items():
+        n, *qs = got[g]
+        assert n == len(xs)
+        assert qs == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), rel=1e-12, abs=1e-12), g
