@@ -111,3 +111,12 @@ def test_two_workbooks_make_one_typed_table(spark):
     assert row.Installed == datetime(2002, 10, 7)
     blank = table.where(F.col("SITE_ID") == "S2 ").first()
     assert blank.Lake_Area_ha is None and blank.Installed is None
+
+
+def test_blank_columns_and_booleans_with_blanks(spark):
+    shared = ["Empty", "Flag", "Whole"]
+    rows = {1: {"A": ("s", 0), "B": ("s", 1), "C": ("s", 2)}, 2: {"B": ("b", 1), "C": 1}, 3: {"C": 2}}
+    content = make_workbook(rows, shared)
+    df = spark.createDataFrame([("file:/landing/sites/x.xlsx", content)], "path string, content binary")
+    types = {r.col: r.inferred_type for r in wb.infer_file_types(read_cells(df)).collect()}
+    assert types == {1: "double", 2: "string", 3: "bigint"}
