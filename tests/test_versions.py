@@ -78,16 +78,16 @@ def test_archive_reads_any_column_case_and_drops_extras(spark, scratch):
 
 def test_partitioned_archive_prunes_days_and_gives_the_same_metrics(spark, scratch):
     from waterline.operators.filters import time_range
-    from waterline.sources.archive import read_archive_days, write_archive
+    from waterline.sources.archive import read_archive_partitioned, write_archive
 
     flat, parted = os.path.join(scratch, "flat"), os.path.join(scratch, "parted")
     rows = samples(spark, ROWS + [("D", "P1", "Lake", None, 1.0, 2.0, 3.0, None)])
     rows.write.parquet(flat)
     write_archive(rows, parted)
-    assert sorted(os.listdir(parted))[:1] == ["_SUCCESS"] or any(n.startswith("ingest_date=") for n in os.listdir(parted))
-    ranged = time_range(read_archive_days(spark, parted), "2024-04-01 00:00:00", "2024-06-30 23:59:59")
+    assert sorted(os.listdir(parted))[:1] == ["_SUCCESS"] or any(n.startswith("ingest_month=") for n in os.listdir(parted))
+    ranged = time_range(read_archive_partitioned(spark, parted), "2024-04-01 00:00:00", "2024-06-30 23:59:59")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "ingest_date" in plan
+    assert "PartitionFilters" in plan and "ingest_month" in plan
     root_a, root_b = os.path.join(scratch, "va"), os.path.join(scratch, "vb")
     reprocess_time_range(spark, flat, root_a, "2024-04-01", "2024-06-30 23:59:59", "q2")
     reprocess_time_range(spark, parted, root_b, "2024-04-01", "2024-06-30 23:59:59", "q2")

@@ -16,16 +16,16 @@ def time_range(df: DataFrame, start, end, time_col: str = EVENT_TIME) -> DataFra
 
     The predicate is a plain comparison on the stored column, so Parquet scans
     receive it as a pushed filter and skip row groups outside the range.  On
-    an archive partitioned by ingestion day (an ``ingest_date`` column) the
-    matching day range is added as a partition filter as well; rows of an
-    unpartitioned archive have a null day and are kept for the exact test.
+    an archive partitioned by ingestion month (an ``ingest_month`` column) the
+    matching month range is added as a partition filter as well; rows of an
+    unpartitioned archive have a null month and are kept for the exact test.
     """
     t = F.col(time_col)
     rows = df.where((t >= utc_lit(start)) & (t <= utc_lit(end)))
-    if time_col == EVENT_TIME and "ingest_date" in df.columns:
-        first, last = utc(start).date().isoformat(), utc(end).date().isoformat()
-        day = F.col("ingest_date")
-        rows = rows.where(day.isNull() | day.between(first, last))
+    if time_col == EVENT_TIME and "ingest_month" in df.columns:
+        first, last = utc(start).strftime("%Y-%m"), utc(end).strftime("%Y-%m")
+        month = F.col("ingest_month")
+        rows = rows.where(month.isNull() | month.between(first, last))
     return rows
 
 

@@ -18,7 +18,7 @@ from waterline.operators.enrich import with_method_weight
 from waterline.operators.filters import lookback_bounds, time_range
 from waterline.operators.metrics import EXACT, chemistry_metrics
 from waterline.plans.versions import daily_version_label, default_version_label, list_versions, write_version
-from waterline.sources.archive import ARCHIVE_PARTITION, archive_has_data, read_archive_days
+from waterline.sources.archive import ARCHIVE_PARTITION, archive_has_data, read_archive_partitioned
 from waterline.schemas import EVENT_TIME
 
 FAN_OUT_WEIGHT = "_fan_out"
@@ -64,7 +64,7 @@ def reprocess_time_range(
     paths = [archive_paths] if isinstance(archive_paths, str) else list(archive_paths)
     if not archive_has_data(spark, *paths):
         return None
-    raw = read_archive_days(spark, *paths)
+    raw = read_archive_partitioned(spark, *paths)
     metrics = range_metrics(raw, start, end, methods, fan_out)
     if version_id is None:
         version_id = default_version_label(run_time or datetime.now(timezone.utc))

@@ -15,34 +15,36 @@ from pyspark.sql import types as T
 
 from waterline.schemas import EVENT_TIME, MEASUREMENT_SCHEMA
 
-# Archive folders written here are partitioned by the UTC ingestion day, so a
-# time-range read lists and opens only the days in range.
-ARCHIVE_PARTITION = "ingest_date"
-_DAY_SCHEMA = T.StructType([*MEASUREMENT_SCHEMA.fields, T.StructField(ARCHIVE_PARTITION, T.StringType())])
+# Archive folders written here are partitioned by the UTC ingestion month, so
+# a time-range read lists and opens only the months in range.  Months rather
+# than days: a stream writes few rows per day, and a replay of a whole topic
+# in one micro-batch would otherwise open hundreds of files per task.
+ARCHIVE_PARTITION = "ingest_month"
+_PARTITIONED_SCHEMA = T.StructType([*MEASUREMENT_SCHEMA.fields, T.StructField(ARCHIVE_PARTITION, T.StringType())])
 
 
 def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     """Read one or more archive folders or files in the twelve canonical columns.
 
-    Partition columns found in the folder layout (such as ``ingest_date``)
+    Partition columns found in the folder layout (such as ``ingest_month``)
     are left out.
     """
     return spark.read.schema(MEASUREMENT_SCHEMA).parquet(*paths).select(*MEASUREMENT_SCHEMA.fieldNames())
 
 
-def read_archive_days(spark: SparkSession, *paths: str) -> DataFrame:
-    """The archive with its ``ingest_date`` partition column (null where the data is not partitioned)."""
-    return spark.read.schema(_DAY_SCHEMA).parquet(*paths)
+def read_archive_partitioned(spark: SparkSession, *paths: str) -> DataFrame:
+    """The archive with its ``ingest_month`` partition column (null where the data is not partitioned)."""
+    return spark.read.schema(_PARTITIONED_SCHEMA).parquet(*paths)
 
 
-def with_ingest_date(df: DataFrame) -> DataFrame:
-    """Add the UTC ingestion day used to partition archive folders."""
-    return df.withColumn(ARCHIVE_PARTITION, F.date_format(F.col(EVENT_TIME), "yyyy-MM-dd"))
+def with_ingest_month(df: DataFrame) -> DataFrame:
+    """Add the UTC ingestion month (``yyyy-MM``) used to partition archive folders."""
+    return df.withColumn(ARCHIVE_PARTITION, F.date_format(F.col(EVENT_TIME), "yyyy-MM"))
 
 
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write samples to an archive folder in canonical columns, partitioned by ingestion day."""
-    with_ingest_date(conform(df)).write.mode(mode).partitionBy(ARCHIVE_PARTITION).parquet(path)
+    """Write samples to an archive folder in canonical columns, partitioned by ingestion month."""
+    with_ingest_month(conform(df)).write.mode(mode).partitionBy(ARCHIVE_PARTITION).parquet(path)
 
 
 def conform(df: DataFrame) -> DataFrame:
