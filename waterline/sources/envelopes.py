@@ -143,8 +143,13 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The measurement topic as a stream (needs the spark-sql-kafka connector)."""
+    """The measurement topic as a stream (needs the spark-sql-kafka connector).
+
+    ``min_partitions`` splits each topic partition's offset range over several
+    tasks, so a single-partition topic is still decoded in parallel.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -153,4 +158,6 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
