@@ -75,3 +75,18 @@ def test_nan_counts_as_null(spark):
     (row,) = chemistry_metrics(samples(spark, rows), distinct=EXACT).collect()
     assert row.avg_ph == 6.0 and row.std_ph is None and row.avg_calcium == 4.0 and row.avg_anc == 2.0
     assert not math.isnan(row.avg_sulfate) and row.sample_count == 2
+
+
+def test_standardised_samples_fold_spellings_and_codes(spark):
+    from waterline.functions.cleaning import standardize_samples
+
+    # Made-up dirty rows of the kinds seen in exports.
+    rows = [
+        ("20000083.0", "P1", " lake ", 6.0, -9999.0, 1.0, -9999.0, "2024-01-01 10:00:00"),
+        ("VT0001 ", "P1", "LAKE", 7.0, 2.0, 1.0, 3.0, "2024-01-01 10:10:00"),
+        ("AB.0", "P1", "Stream", 7.0, 2.0, 1.0, 3.0, "2024-01-01 10:10:00"),
+    ]
+    out = standardize_samples(samples(spark, rows)).collect()
+    assert [r.SITE_ID for r in out] == ["20000083", "VT0001", "AB.0"]
+    assert [r.WATERBODY_TYPE for r in out] == ["Lake", "Lake", "Stream"]
+    assert out[0].SO4_UEQ_L is None and out[0].ANC_UEQ_L is None and out[1].SO4_UEQ_L == 2.0

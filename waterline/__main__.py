@@ -16,6 +16,8 @@ from waterline.streaming import jobs as stream_jobs
 JOBS = {
     "archive_scan": archive_jobs.archive_scan,
     "normalize_missing": archive_jobs.normalize_missing_job,
+    "clean_samples": archive_jobs.clean_samples,
+    "clean_hourly_metrics": archive_jobs.clean_hourly_metrics,
     "time_range_filter": archive_jobs.time_range_filter,
     "lookback_filter": archive_jobs.lookback_filter,
     "hourly_metrics": archive_jobs.hourly_metrics,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from waterline.functions.cleaning import normalize_missing
+from waterline.functions.cleaning import normalize_missing, standardize_samples
 from waterline.functions.timefmt import utc
 from waterline.operators import enrich
 from waterline.operators.filters import lookback, time_range
@@ -219,6 +219,16 @@ def parse_sample_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.sample_dates(envelopes.read_envelope_table(spark, table_path(tables_dir, "envelopes")))
 
 
+def clean_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows with dirty ids, type spellings, missing-value codes and placeholder dates standardised."""
+    return standardize_samples(_archive(spark, tables_dir))
+
+
+def clean_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly metrics over standardised samples: one group per waterbody type, -9999 codes left out."""
+    return chemistry_metrics(standardize_samples(_archive(spark, tables_dir)), distinct=EXACT)
+
+
 def approx_hourly_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly approximate distinct sites of the decoded stream (batch form)."""
     rows = _decoded_stream_rows(spark, tables_dir)
@@ -412,3 +422,20 @@ FROM {decoded_sql(extra='"partition", "offset", record_index, '
 ARCHIVE_COMBINE_SQL = f"{ARCHIVE_COLUMNS_SQL}\nUNION ALL\nSELECT * FROM {DECODED_SQL} d"
 
 COMBINED_HOURLY_METRICS_SQL = metrics_sql(f"({ARCHIVE_COMBINE_SQL})")
+
+CLEAN_SAMPLES_SQL = """SELECT
+  CASE WHEN SITE_ID = 'NaN' THEN NULL ELSE regexp_replace(trim(SITE_ID), '^([0-9]+)\\.0$', '\\1') END AS SITE_ID,
+  CASE WHEN PROGRAM_ID = 'NaN' THEN NULL ELSE PROGRAM_ID END AS PROGRAM_ID,
+  CASE WHEN CAST(DATE_SMP AT TIME ZONE 'UTC' AS DATE) = DATE '1900-01-01' THEN NULL ELSE DATE_SMP END AS DATE_SMP,
+  CASE WHEN SAMPLE_LOCATION = 'NaN' THEN NULL ELSE SAMPLE_LOCATION END AS SAMPLE_LOCATION,
+  CASE WHEN SAMPLE_TYPE = 'NaN' THEN NULL ELSE SAMPLE_TYPE END AS SAMPLE_TYPE,
+  CASE WHEN WATERBODY_TYPE = 'NaN' OR trim(WATERBODY_TYPE) = '' THEN NULL
+       ELSE upper(substr(trim(WATERBODY_TYPE), 1, 1)) || lower(substr(trim(WATERBODY_TYPE), 2)) END AS WATERBODY_TYPE,
+  CASE WHEN isnan(PH_LAB) OR PH_LAB = -9999 THEN NULL ELSE PH_LAB END AS PH_LAB,
+  CASE WHEN isnan(SO4_UEQ_L) OR SO4_UEQ_L = -9999 THEN NULL ELSE SO4_UEQ_L END AS SO4_UEQ_L,
+  CASE WHEN isnan(CA_UEQ_L) OR CA_UEQ_L = -9999 THEN NULL ELSE CA_UEQ_L END AS CA_UEQ_L,
+  CASE WHEN isnan(ANC_UEQ_L) OR ANC_UEQ_L = -9999 THEN NULL ELSE ANC_UEQ_L END AS ANC_UEQ_L,
+  ingestion_timestamp, batch_id
+FROM measurements"""
+
+CLEAN_HOURLY_METRICS_SQL = metrics_sql(f"({CLEAN_SAMPLES_SQL})")
