@@ -129,3 +129,32 @@ def test_unparseable_messages_are_counted_on_the_stream(spark, scratch):
     monitor.await_all([query])
     assert monitor.unparseable_count(query) == 2
     assert spark.read.parquet(layout.raw_archive).count() == 1
+
+
+def test_monitoring_resumes_from_checkpoints_without_loss_or_repeats(spark, scratch):
+    from waterline.schemas import METHODS_SCHEMA
+    from waterline.sources.archive import read_archive
+
+    landing = os.path.join(scratch, "landing")
+    _write_landing(spark, landing)
+    sites = spark.createDataFrame([("S00", "P1", 40.0, -70.0, 100.0)],
+                                  "SITE_ID string, PROGRAM_ID string, LATDD double, LONDD double, SITE_ELEV double")
+    methods = spark.createDataFrame([("P1", "pH", 1990, None, "M1", "probe")], METHODS_SCHEMA)
+    layout = monitor.StreamLayout(os.path.join(scratch, "out"))
+
+    def start():
+        messages = (
+            spark.readStream.schema(envelopes.ENVELOPE_SCHEMA)
+            .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing)
+        )
+        return monitor.start_monitoring(messages, sites, methods, layout, live_distinct=EXACT_SET)
+
+    first = start()
+    for query in first.all():
+        monitor.stop_after_batches(query, 2)
+    second = start()
+    monitor.await_all(second.all())
+    assert read_archive(spark, layout.raw_archive).count() == 7
+    assert _counts(spark.read.parquet(layout.live_view)) == {10: 3, 11: 1, 12: 2, 15: 1}
+    closed = _counts(spark.read.parquet(layout.closed_windows))
+    assert closed.get(11) == 1 and closed.get(12) == 2 and 15 not in closed
