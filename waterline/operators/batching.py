@@ -114,15 +114,21 @@ def encode_batches(numbered: DataFrame, batch_col: str = "batch_id") -> DataFram
     )
 
 
-def publish(messages: DataFrame, bootstrap_servers: str, topic: str, retries: int = 3) -> None:
-    """Send each batch as one keyless message; the job fails when a send still fails after retries."""
+def publish(messages: DataFrame, bootstrap_servers: str, topic: str, retries: int = 3,
+            ack_timeout_ms: int = 10_000) -> None:
+    """Send each batch as one keyless message; the job fails when a send still fails after retries.
+
+    Each attempt waits ``ack_timeout_ms`` for the broker's acknowledgement;
+    the delivery timeout leaves room for every retry.
+    """
     (
         messages.select(F.col("value").cast("binary").alias("value"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("kafka.retries", str(retries))
         .option("kafka.acks", "all")
-        .option("kafka.delivery.timeout.ms", "10000")
+        .option("kafka.request.timeout.ms", str(ack_timeout_ms))
+        .option("kafka.delivery.timeout.ms", str(ack_timeout_ms * (retries + 1)))
         .option("topic", topic)
         .save()
     )
