@@ -58,3 +58,17 @@ def test_preview_has_five_stored_rows(spark):
     assert preview.count() == 5
     stored = spark.read.parquet(f"{folder}/measurements.parquet")
     assert preview.exceptAll(stored).count() == 0
+
+
+def test_offline_sink_stores_one_message_per_batch(spark, scratch):
+    import os
+
+    from waterline.operators.batching import write_messages
+
+    messages = jobs.table_publication(spark, tables("sf0.001"))
+    path = os.path.join(scratch, "topic")
+    write_messages(messages, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == messages.count()
+    decoded = envelopes.decode(stored)
+    assert decoded.count() == spark.read.parquet(f"{tables('sf0.001')}/measurements.parquet").count()

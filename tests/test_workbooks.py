@@ -120,3 +120,19 @@ def test_blank_columns_and_booleans_with_blanks(spark):
     df = spark.createDataFrame([("file:/landing/sites/x.xlsx", content)], "path string, content binary")
     types = {r.col: r.inferred_type for r in wb.infer_file_types(read_cells(df)).collect()}
     assert types == {1: "double", 2: "string", 3: "bigint"}
+
+
+def test_landing_folder_listing_reads_the_same_cells(spark, scratch):
+    import os
+
+    from waterline.sources.workbooks import list_workbooks
+
+    folder = os.path.join(scratch, "landing", "sites")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "cat_0.xlsx"), "wb") as f:
+        f.write(make_workbook(ROWS, SHARED, second_sheet=NOTES))
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("not a workbook")
+    cells = read_cells(list_workbooks(spark, os.path.join(scratch, "landing")))
+    assert cells.select("path").distinct().count() == 1
+    assert cells.count() == len(list(workbook_cells(make_workbook(ROWS, SHARED, NOTES))))
