@@ -56,3 +56,20 @@ def test_repartitioning_changes_nothing(spark):
     for shuffled in (raw.repartition(7), raw.repartition(3, "SITE_ID"), raw.coalesce(1)):
         other = rounded(chemistry_metrics(shuffled, distinct=EXACT))
         assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from waterline.operators.joins import broadcast_if_small
+
+    dim = spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
+    small = broadcast_if_small(dim, max_rows=1000, max_bytes=1_000_000)
+    wide = broadcast_if_small(dim, max_rows=1000, max_bytes=10_000)
+    many = broadcast_if_small(dim, max_rows=10, max_bytes=1_000_000)
+    facts = spark.range(1000).withColumn("id", F.col("id") % 100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(facts.join(small, "id"))
+        assert "BroadcastHashJoin" not in plan(facts.join(wide, "id"))
+        assert "BroadcastHashJoin" not in plan(facts.join(many, "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,23 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A dimension is broadcast only when it has at most this many rows; beyond it
-# the join falls back to a shuffle join, where adaptive execution splits
-# skewed keys.
+# A dimension is broadcast only when it has at most this many rows and this
+# many bytes; beyond either the join falls back to a shuffle join, where
+# adaptive execution splits skewed keys.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged.
+def _row_bytes(dim: DataFrame):
+    """Bytes of a row: text and binary by their length, any other value as 8 bytes."""
+    parts = []
+    for field in dim.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for part in parts[1:]:
+        total = total + part
+    return total
+
+
+def broadcast_if_small(
+    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(dim)`` when it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     The check scans at most ``max_rows + 1`` rows, so it stays cheap when the
-    dimension is large.
+    dimension is large; otherwise ``dim`` is returned unchanged and Spark
+    plans a shuffle join.
     """
     if dim.isStreaming:
         return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("bytes")).first()
+    small = probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
+    return F.broadcast(dim) if small else dim
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
