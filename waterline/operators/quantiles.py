@@ -95,7 +95,8 @@ def exact_quantiles(
     order_stats = found[0]
     for frame in found[1:]:
         order_stats = order_stats.unionByName(frame)
-    return _interpolate(stats, order_stats, keys, probabilities)
+    # One row per group: stored once, so later joins and broadcasts reuse it.
+    return _cut(_interpolate(stats, order_stats, keys, probabilities), work_dir, "quantiles")
 
 
 def _in_intervals(candidates: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
