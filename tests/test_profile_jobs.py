@@ -29,3 +29,22 @@ def test_profile_matches_equivalent_sql(spark, scale, job, sql):
     actual = spark_frame(job(spark, folder))
     expected = duck_frame(duck(folder), sql)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sketch_quartiles_stay_within_rank_tolerance(spark, scale):
+    import math
+
+    folder = tables(scale)
+    approx = {(r.WATERBODY_TYPE, r.column_name): r for r in jobs.approx_box_statistics(spark, folder).collect()}
+    con = duck(folder)
+    for (wtype, column), row in approx.items():
+        vals = sorted(v for (v,) in con.execute(
+            f"SELECT {column} FROM measurements WHERE WATERBODY_TYPE = ? AND {column} IS NOT NULL "
+            f"AND NOT isnan({column})", [wtype]).fetchall())
+        n = len(vals)
+        slack = max(1, math.ceil(0.001 * n))
+        for q, p in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks, (wtype, column, q)
+            assert min(abs(r - p * n) for r in ranks) <= slack, (wtype, column, p)
