@@ -95,3 +95,20 @@ def test_partitioned_archive_prunes_days_and_gives_the_same_metrics(spark, scrat
     b = read_versions(spark, root_b, "q2")
     assert a.count() == 2 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert read_archive(spark, parted).count() == 4
+
+
+def test_stream_sink_folder_is_read_through_its_log_beside_a_backfill(spark, scratch):
+    """A stray file in the stream folder (as an aborted micro-batch leaves) is not read."""
+    from waterline.sources import envelopes
+    from waterline.streaming import monitor
+    from tests.conftest import tables
+
+    backfill = os.path.join(scratch, "raw", "backfill")
+    samples(spark, ROWS).write.parquet(backfill)
+    layout = monitor.StreamLayout(scratch)
+    messages = envelopes.read_envelope_files_stream(spark, tables("sf0.001"), pattern="envelopes.parquet")
+    query = monitor.start_raw_archive(monitor.decode_stream(messages), layout.raw_archive, layout.checkpoint("raw"))
+    monitor.await_all([query])
+    streamed = read_archive(spark, layout.raw_archive).count()
+    samples(spark, ROWS).write.parquet(os.path.join(layout.raw_archive, "stray"))
+    assert read_archive(spark, backfill, layout.raw_archive).count() == len(ROWS) + streamed

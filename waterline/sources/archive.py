@@ -23,18 +23,33 @@ ARCHIVE_PARTITION = "ingest_month"
 _PARTITIONED_SCHEMA = T.StructType([*MEASUREMENT_SCHEMA.fields, T.StructField(ARCHIVE_PARTITION, T.StringType())])
 
 
+def _read_each(spark: SparkSession, schema: T.StructType, paths: tuple[str, ...]) -> DataFrame:
+    """Read every root on its own and union them.
+
+    A folder written by a streaming file sink is only read through its
+    ``_spark_metadata`` log (files of aborted micro-batches skipped) when it
+    is the single path of a read, so roots are never passed together.
+    """
+    names = schema.fieldNames()
+    frames = [spark.read.schema(schema).parquet(path).select(*names) for path in paths]
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
 def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     """Read one or more archive folders or files in the twelve canonical columns.
 
     Partition columns found in the folder layout (such as ``ingest_month``)
     are left out.
     """
-    return spark.read.schema(MEASUREMENT_SCHEMA).parquet(*paths).select(*MEASUREMENT_SCHEMA.fieldNames())
+    return _read_each(spark, MEASUREMENT_SCHEMA, paths).select(*MEASUREMENT_SCHEMA.fieldNames())
 
 
 def read_archive_partitioned(spark: SparkSession, *paths: str) -> DataFrame:
     """The archive with its ``ingest_month`` partition column (null where the data is not partitioned)."""
-    return spark.read.schema(_PARTITIONED_SCHEMA).parquet(*paths)
+    return _read_each(spark, _PARTITIONED_SCHEMA, paths).select(*_PARTITIONED_SCHEMA.fieldNames())
 
 
 def with_ingest_month(df: DataFrame) -> DataFrame:
