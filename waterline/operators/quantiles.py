@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterline.operators.joins import broadcast_if_small
+from waterline.session import reliable_checkpoint
 
 BUCKETS = 4096
 DIRECT_RANK_ROWS = 65_536
@@ -144,7 +145,7 @@ def _cut(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
         path = f"{work_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def approx_quantiles(values: DataFrame, keys: list[str], value_col: str, probabilities: list[float],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waterline.functions.timefmt import parse_sample_date
 from waterline.operators.joins import broadcast_if_small
+from waterline.session import reliable_checkpoint
 from waterline.sources.workbooks import BOOLEAN, DATE, NUMBER
 
 # Days between the spreadsheet epoch (1899-12-30) and the Unix epoch.
@@ -118,7 +119,7 @@ def assemble_table(cells: DataFrame, clean: Callable[[Column], Column]) -> DataF
     checkpointed first, so every workbook is decoded once although the
     column list and the pivot both read them.
     """
-    cells = cells.checkpoint(eager=True)
+    cells = reliable_checkpoint(cells)
     types = column_types(cells, clean).orderBy("position", "clean_name").collect()
     names = [t.clean_name for t in types]
     data = named_cells(cells, clean).select(

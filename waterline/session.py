@@ -61,6 +61,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``.
+
+    The SparkContext takes that setting only when it starts; a session that
+    set it later gets it applied here, so lineage is always cut to shared
+    storage and never to executor-local disks.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/waterline/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/waterline/{job}/{uuid.uuid4().hex}"

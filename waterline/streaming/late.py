@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from waterline.operators.joins import broadcast_if_small
 from waterline.schemas import EVENT_TIME, MEASUREMENT_COLUMNS
+from waterline.session import reliable_checkpoint
 from waterline.sources import envelopes
 
 CHUNK_MESSAGES = 200_000
@@ -35,7 +36,7 @@ def late_rows(messages: DataFrame, delay_seconds: int = 3600, window_seconds: in
     per_message = per_message.repartitionByRange(chunks, "timestamp", "partition", "offset").withColumn(
         "_chunk", F.spark_partition_id()
     )
-    per_message = per_message.checkpoint(eager=True)
+    per_message = reliable_checkpoint(per_message)
 
     chunk_latest = per_message.groupBy("_chunk").agg(F.max("_latest").alias("_chunk_latest"))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
