@@ -136,3 +136,19 @@ def test_landing_folder_listing_reads_the_same_cells(spark, scratch):
     cells = read_cells(list_workbooks(spark, os.path.join(scratch, "landing")))
     assert cells.select("path").distinct().count() == 1
     assert cells.count() == len(list(workbook_cells(make_workbook(ROWS, SHARED, NOTES))))
+
+
+def test_rich_text_runs_join_and_phonetic_runs_are_ignored():
+    import zipfile as zf
+
+    rich = "<si><r><t>Lake </t></r><r><t>Champlain</t></r><rPh sb=\"0\" eb=\"1\"><t>reading</t></rPh></si>"
+    content = make_workbook({1: {"A": ("s", 0)}, 2: {"A": ("s", 1)}}, ["Name"])
+    buf = io.BytesIO()
+    with zf.ZipFile(io.BytesIO(content)) as src, zf.ZipFile(buf, "w") as dst:
+        for item in src.infolist():
+            data = src.read(item.filename)
+            if item.filename == "xl/sharedStrings.xml":
+                data = data.replace(b"</sst>", rich.encode() + b"</sst>")
+            dst.writestr(item, data)
+    cells = {(r, c): t for r, c, _, t, _ in workbook_cells(buf.getvalue())}
+    assert cells[(2, 1)] == "Lake Champlain"

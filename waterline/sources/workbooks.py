@@ -72,7 +72,15 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.iter(f"{_MAIN}si")]
+    return [_item_text(si) for si in root.iter(f"{_MAIN}si")]
+
+
+def _item_text(item: ET.Element) -> str:
+    """Text of a string item: its own ``t``, or its rich-text runs; phonetic runs are not text."""
+    own = item.find(f"{_MAIN}t")
+    if own is not None:
+        return own.text or ""
+    return "".join(t.text or "" for run in item.findall(f"{_MAIN}r") for t in run.findall(f"{_MAIN}t"))
 
 
 def _is_date_code(code: str) -> bool:
@@ -135,7 +143,7 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, int, str, str, float |
             raw = v.text if v is not None else None
             if kind == "inlineStr":
                 node = elem.find(f"{_MAIN}is")
-                text = "".join(t.text or "" for t in node.iter(f"{_MAIN}t")) if node is not None else None
+                text = _item_text(node) if node is not None else None
                 cell = (STRING, text, None) if text is not None else None
             elif raw is None:
                 cell = None
