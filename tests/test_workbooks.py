@@ -152,3 +152,23 @@ def test_rich_text_runs_join_and_phonetic_runs_are_ignored():
             dst.writestr(item, data)
     cells = {(r, c): t for r, c, _, t, _ in workbook_cells(buf.getvalue())}
     assert cells[(2, 1)] == "Lake Champlain"
+
+
+def test_iso_date_cells_and_non_numeric_values():
+    content = make_workbook({1: {"A": ("s", 0), "B": ("s", 0)}, 2: {"A": 1.0, "B": 2.0}}, ["H"])
+    content = _replace_sheet_cells(content, b'<c r="A2"><v>1.0</v></c>', b'<c r="A2" t="d"><v>2002-10-07T00:00:00</v></c>')
+    content = _replace_sheet_cells(content, b'<c r="B2"><v>2.0</v></c>', b'<c r="B2"><v>n/a</v></c>')
+    cells = {(r, c): (k, t, n) for r, c, k, t, n in workbook_cells(content)}
+    assert cells[(2, 1)] == ("date", "2002-10-07", 37536.0)
+    assert cells[(2, 2)] == ("string", "n/a", None)
+
+
+def _replace_sheet_cells(content, old, new):
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as src, zipfile.ZipFile(out, "w") as dst:
+        for item in src.infolist():
+            data = src.read(item.filename)
+            if item.filename == "xl/worksheets/sheet1.xml":
+                data = data.replace(old, new)
+            dst.writestr(item, data)
+    return out.getvalue()

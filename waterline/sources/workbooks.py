@@ -14,7 +14,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from xml.etree import ElementTree as ET
 
 import numpy as np
@@ -113,6 +113,24 @@ def number_text(value: float) -> str:
     return np.format_float_positional(value, trim="-")
 
 
+def _number(raw: str) -> float | None:
+    try:
+        value = float(raw)
+    except ValueError:
+        return None
+    return value if math.isfinite(value) else None
+
+
+def iso_date_serial(raw: str) -> float | None:
+    """Day serial (days from 1899-12-30) of an ISO date cell, as strict-format files store dates."""
+    try:
+        moment = datetime.fromisoformat(raw.strip().rstrip("Z"))
+    except ValueError:
+        return None
+    delta = moment - datetime(1899, 12, 30)
+    return delta.days + delta.seconds / 86400 + delta.microseconds / 86_400_000_000
+
+
 def serial_date_text(serial: float) -> str:
     return (_EXCEL_EPOCH + timedelta(days=math.floor(serial))).isoformat()
 
@@ -153,9 +171,14 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, int, str, str, float |
                 cell = (STRING, raw, None)
             elif kind == "b":
                 cell = (BOOLEAN, "true" if raw.strip() in ("1", "true") else "false", None)
+            elif kind == "d":
+                serial = iso_date_serial(raw)
+                cell = (DATE, serial_date_text(serial), serial) if serial is not None else (STRING, raw, None)
             else:
-                value = float(raw)
-                if int(elem.get("s", "0")) in date_styles:
+                value = _number(raw)
+                if value is None:
+                    cell = (STRING, raw, None)
+                elif int(elem.get("s", "0")) in date_styles:
                     cell = (DATE, serial_date_text(value), value)
                 else:
                     cell = (NUMBER, number_text(value), value)
