@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterline.functions.cleaning import nan_to_null
-from waterline.operators.joins import broadcast_if_small, spread
+from waterline.operators.joins import broadcast_derived, broadcast_if_small, spread
 from waterline.schemas import GEO_COLUMNS
 
 SITE_PROGRAM = "SITE_PROGRAM_ID"
@@ -61,16 +61,16 @@ def with_method_weight(samples: DataFrame, methods: DataFrame, weight: str = "_f
     Aggregating with this weight gives the same numbers as aggregating the
     joined rows, without multiplying the data by the methods per program.
     """
-    counts = broadcast_if_small(method_counts(methods))
+    counts = broadcast_derived(method_counts(methods), methods)
     joined = samples.join(counts, on="PROGRAM_ID", how="left")
     return joined.withColumn(weight, F.coalesce(F.col("_n_methods"), F.lit(1)).cast("long")).drop("_n_methods")
 
 
 def coverage(samples: DataFrame, sites: DataFrame, methods: DataFrame) -> DataFrame:
     """One row: all samples, samples matching no site and samples matching no method."""
-    site_keys = broadcast_if_small(sites.select("SITE_ID").where(F.col("SITE_ID").isNotNull()).distinct())
-    program_keys = broadcast_if_small(
-        methods.select("PROGRAM_ID").where(F.col("PROGRAM_ID").isNotNull()).distinct()
+    site_keys = broadcast_derived(sites.select("SITE_ID").where(F.col("SITE_ID").isNotNull()).distinct(), sites)
+    program_keys = broadcast_derived(
+        methods.select("PROGRAM_ID").where(F.col("PROGRAM_ID").isNotNull()).distinct(), methods
     )
     flagged = (
         samples.select("SITE_ID", "PROGRAM_ID")

@@ -28,20 +28,36 @@ def _row_bytes(dim: DataFrame):
     return total
 
 
-def broadcast_if_small(
+def fits_broadcast(
     dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """``broadcast(dim)`` when it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
+) -> bool:
+    """True when ``dim`` holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     The check scans at most ``max_rows + 1`` rows, so it stays cheap when the
-    dimension is large; otherwise ``dim`` is returned unchanged and Spark
-    plans a shuffle join.
+    dimension is large.
     """
     if dim.isStreaming:
-        return dim
+        return False
     probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("bytes")).first()
-    small = probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
-    return F.broadcast(dim) if small else dim
+    return probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
+
+
+def broadcast_if_small(
+    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(dim)`` when it fits the row and byte bounds; otherwise Spark plans a shuffle join."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
+
+
+def broadcast_derived(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """Broadcast a per-key summary of ``source`` when ``source`` itself fits.
+
+    A table with one row per key of ``source`` (counts, distinct keys) has no
+    more rows than ``source`` and no wider rows than its key columns, so the
+    bound proven on the plain scan of ``source`` holds for it without running
+    the aggregation twice.
+    """
+    return F.broadcast(derived) if fits_broadcast(source) else derived
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
