@@ -8,6 +8,7 @@ missing or empty.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from waterline.schemas import EVENT_TIME
 
 FAN_OUT_WEIGHT = "_fan_out"
 
+log = logging.getLogger(__name__)
+
 
 def range_metrics(
     raw: DataFrame, start, end, methods: DataFrame | None = None, fan_out: bool = False
@@ -63,12 +66,15 @@ def reprocess_time_range(
     """
     paths = [archive_paths] if isinstance(archive_paths, str) else list(archive_paths)
     if not archive_has_data(spark, *paths):
+        log.warning("no raw data in %s; nothing reprocessed", paths)
         return None
     raw = read_archive_partitioned(spark, *paths)
     metrics = range_metrics(raw, start, end, methods, fan_out)
     if version_id is None:
         version_id = default_version_label(run_time or datetime.now(timezone.utc))
-    return write_version(metrics, versions_root, version_id)
+    path = write_version(metrics, versions_root, version_id)
+    log.info("reprocessed %s to %s into %s", start, end, path)
+    return path
 
 
 def daily_reprocessing(
@@ -94,6 +100,8 @@ def daily_reprocessing(
         spark, archive_paths, versions_root, start, end, daily_version_label(run_time), methods, fan_out
     )
     after = list_versions(spark, versions_root)
+    log.info("versions before: %s", sorted(r.version_id for r in before_ids))
+    log.info("versions after: %s", sorted(r.version_id for r in after.collect()))
     before_frame = spark.createDataFrame(before_ids, before.schema)
     return before_frame, path, after
 
