@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 
 
 def in_blocks(rows: DataFrame, keys: list[str], member: str, rows_per_block: int = BLOCK_ROWS) -> DataFrame:

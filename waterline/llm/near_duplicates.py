@@ -121,33 +121,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _pairs_across(matches: int):
-    """Candidate pairs of one block whose members aren't known to be connected.
+def _column(block: pa.Table, name: str) -> np.ndarray:
+    return block.column(name).combine_chunks().to_numpy(zero_copy_only=False)
 
-    A pair appears under each term that both are posted under; it is returned
-    only under the one with the lowest coordinate.
+
+def _with_candidates(matches: int):
+    """Rows of a block that agree in enough coordinates with a row of another component.
+
+    A pair meets under each term that both are posted under; it counts only
+    under the one with the lowest coordinate.
     """
 
     def run(block: pa.Table) -> pa.Table:
-        column = lambda name: block.column(name).combine_chunks().to_numpy(zero_copy_only=False)
-        ids, component, part, posted = (column(n) for n in ("id", "component", "part", "posted"))
-        signature = block.column("signature").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        component, part, posted = (_column(block, n) for n in ("component", "part", "posted"))
+        signature = block.column("signature").combine_chunks().flatten().to_numpy().reshape(len(part), -1)
         bits = np.uint64(1) << np.arange(signature.shape[1], dtype=np.uint64)
-        here = np.uint64(1) << np.uint64(column("term")[0] >> 32)
+        here = np.uint64(1) << np.uint64(_column(block, "term")[0] >> 32)
         within = block.column("left")[0].as_py() == block.column("right")[0].as_py()
-        a, b = [], []
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            near = (component[rest] != component[i]) & (within | (part[rest] != part[i]))
+        posted = posted.view(np.uint64)
+        takes_part = np.zeros(len(part), dtype=bool)
+        for i in range(len(part) - 1):
+            near = (component[i + 1 :] != component[i]) & (within | (part[i + 1 :] != part[i]))
             near = np.flatnonzero(near) + i + 1
             same = signature[near] == signature[i]
             enough = same.sum(axis=1) >= matches
             near, same = near[enough], same[enough]
-            common = (same * bits).sum(axis=1, dtype=np.uint64) & posted[near].view(np.uint64) & posted[i : i + 1].view(np.uint64)
+            common = (same * bits).sum(axis=1, dtype=np.uint64) & posted[near] & posted[i]
             near = near[(common & (~common + np.uint64(1))) == here]
-            a.append(np.full(len(near), ids[i]))
-            b.append(ids[near])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+            takes_part[near] = True
+            takes_part[i] |= len(near) > 0
+        return block.filter(pa.array(takes_part)).select(["term", "left", "right", "id", "component"])
+
+    return run
+
+
+def _links_in_block(percent: int):
+    """Links between the components of a block, confirmed on full shingle sets; one for each two that merge."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, component = _column(block, "id"), _column(block, "component").copy()
+        sets = block.column("shingles").combine_chunks()
+        sizes = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        _, number = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        at = np.cumsum(sizes) - sizes
+        own = np.zeros(len(number), dtype=np.int64)
+        links = []
+        for i in range(len(ids)):
+            mine = number[at[i] : at[i] + sizes[i]]
+            own[mine] = 1
+            common = np.add.reduceat(own[number], at)
+            own[mine] = 0
+            linked = common * (100 + percent) >= (sizes + sizes[i]) * percent
+            for j in np.flatnonzero(linked & (component != component[i])):
+                if component[j] != component[i]:
+                    links.append((ids[i], ids[j]))
+                    component[component == component[j]] = component[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
@@ -193,8 +223,12 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int, shingle_words: in
         "low != high"
     ).select("term")
     blocks = in_blocks(lists.join(open_lists, "term"), ["term"], "id").join(signatures, "id")
-    more_pairs = blocks.groupBy("term", "left", "right").applyInArrow(_pairs_across(matches), "a long, b long")
-    return first_links.union(_confirmed(more_pairs, sets, percent))
+    block = ["term", "left", "right"]
+    meeting = blocks.groupBy(*block).applyInArrow(
+        _with_candidates(matches), "term long, left int, right int, id long, component long"
+    )
+    more_links = meeting.join(sets, "id").groupBy(*block).applyInArrow(_links_in_block(percent), "a long, b long")
+    return first_links.union(more_links)
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
