@@ -9,9 +9,11 @@ end up with a gap give their pieces back to a smaller second round.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack as packed
 
 import numpy as np
 import pyarrow as pa
@@ -27,53 +29,54 @@ END_TOKEN = 1
 SHARD_PIECES = 20_000
 # Sequences with at most this share of their capacity free are kept after the first round.
 TOLERATED_GAP = 1 / 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+# Punctuation between a letter and white space is always a token of its own.
+ENDING = re.compile(rb"(?<=[a-z])[.,;:!?#$%&*|]+(?![^ \t-\r])")
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that never joins words across white space.
+class WordTokenizer(dict):
+    """Token ids of texts for a tokenizer that never joins words across white space.
 
-    Words are looked up in a bounded cache; unknown ones are encoded together.
+    Maps each word met so far to its ids, as little-endian 32-bit numbers.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[bytes, bytes] = {}
-        self._stems: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, words: list[bytes]) -> None:
-        # A letter and the punctuation behind it are always separate tokens, so both parts are reused.
-        parts = []
-        for word in words:
-            stem = word.rstrip(b".,;:!?#$%&*|")
-            if len(stem) == len(word) or not stem or not stem[-3:].decode(errors="ignore")[-1:].isalpha():
-                stem = word
-            parts.append((stem, word[len(stem) :]))
-        new = list({p for pair in parts for p in pair if p and p not in self._stems})
-        self._stems.update(zip(new, self._encode(new)))
-        self._stems[b""] = b""
-        for word, (stem, tail) in zip(words, parts):
-            self._ids[word] = self._stems[stem] + self._stems[tail]
+        self._model = self._tokenizer.model
+        # The model knows letters by stand-ins for their UTF-8 bytes.  Words of lower-case Latin-1 letters go to
+        # it directly, if that gives what the whole tokenizer gives.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = [c for c in map(chr, range(256)) if c.isalpha() and c == c.lower()]
+        self._spelled = {ord(c): spell(c)[0][0] for c in letters}
+        if any(self._model_ids(c) != self._tokenizer.encode(c, add_special_tokens=False).ids for c in letters):
+            self._spelled = {}
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word.translate(self._spelled))]
+
+    def _whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return packed(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha() and self._spelled.keys() >= set(map(ord, text)):
+            ids = self._model_ids(text)
+            found = packed(f"<{len(ids)}I", *ids)
+        else:
+            found = self._whole(text)
+        self[word] = found
+        return found
 
     def encode(self, text: bytes) -> bytes:
-        """Little-endian 32-bit ids."""
         if b"<|" in text:  # may hold the text of a special token, which is matched before anything else
-            return self._encode([text])[0]
-        words = text.lower().split()
-        for cache in (self._ids, self._stems):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-        unknown = [w for w in set(words) if w not in self._ids]
-        if unknown:
-            self._learn(unknown)
-        return b"".join(map(self._ids.__getitem__, words))
+            return self._whole(text.decode())
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, ENDING.sub(rb" \g<0>", text.lower()).split()))
 
 
 @lru_cache(maxsize=1)
