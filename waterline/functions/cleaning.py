@@ -69,7 +69,7 @@ def standard_site_id(c: Column) -> Column:
 def standard_type(c: Column) -> Column:
     """Waterbody type trimmed, first letter upper-case and the rest lower-case (``lake`` -> ``Lake``)."""
     t = F.trim(c)
-    rest = F.substring(t, 2, 1 << 20)
+    rest = F.substr(t, F.lit(2))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(F.concat(F.upper(F.substring(t, 1, 1)), F.lower(rest)))
 
 

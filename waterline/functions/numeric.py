@@ -14,8 +14,3 @@ def round_half_even(c: Column, digits: int = 2) -> Column:
     """
     scale = float(10**digits)
     return F.rint(c * F.lit(scale)) / F.lit(scale)
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """Division that yields null instead of failing on a zero denominator."""
-    return F.try_divide(numerator, denominator)

@@ -47,7 +47,12 @@ def utc_lit(ts: datetime | str) -> Column:
     return F.lit(utc(ts)).cast("timestamp")
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar day of an instant in UTC, independent of the session zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def utc_year(ts: Column) -> Column:
     """Calendar year of an instant in UTC, independent of the session zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
-    return F.year(F.date_from_unix_date(days.cast("int")))
+    return F.year(utc_date(ts))

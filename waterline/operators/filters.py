@@ -23,7 +23,8 @@ def time_range(df: DataFrame, start, end, time_col: str = EVENT_TIME) -> DataFra
     t = F.col(time_col)
     rows = df.where((t >= utc_lit(start)) & (t <= utc_lit(end)))
     if time_col == EVENT_TIME and "ingest_month" in df.columns:
-        first, last = utc(start).strftime("%Y-%m"), utc(end).strftime("%Y-%m")
+        # A day more on both sides covers folders whose months were taken in another time zone.
+        first, last = ((utc(t) + timedelta(days=d)).strftime("%Y-%m") for t, d in ((start, -1), (end, 1)))
         month = F.col("ingest_month")
         rows = rows.where(month.isNull() | month.between(first, last))
     return rows

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from waterline.functions.cleaning import clean_chemistry
 from waterline.schemas import CHEMISTRY_COLUMNS, EVENT_TIME, GROUP_KEY, METRIC_MEANS
 
+# Resolution of pH in weighted standard deviations.
+PH_STEP = 1e-7
+
 EXACT = "exact"  # count_distinct, batch only
 APPROX = "approx"  # HLL sketch, bounded state per group
 EXACT_SET = "set"  # size(collect_set), exact on a stream at the cost of state per site
@@ -57,15 +60,19 @@ def _weighted_measures(weight: str) -> list[Column]:
     def wsum(c: Column) -> Column:
         return F.sum(F.when(c.isNotNull(), w))
 
-    ph = F.col("PH_LAB")
-    n = wsum(ph)
-    s1 = F.sum(ph * w)
-    s2 = F.sum(ph * ph * w)
-    var = F.when(n > 1, (s2 - s1 * s1 / n) / (n - F.lit(1.0)))
+    # Sums of squares nearly cancel, so they are kept as whole numbers of PH_STEP, which add up exactly.
+    ph = F.round(F.col("PH_LAB") / PH_STEP).cast("decimal(18,0)")
+    times = F.col(weight).cast("decimal(18,0)")
+    n = F.sum(F.when(ph.isNotNull(), times)).cast("decimal(38,0)")
+    s1 = F.sum((ph * times).cast("decimal(38,0)"))
+    s2 = F.sum((ph * ph * times).cast("decimal(38,0)"))
+    spread = (n * s2 - s1 * s1).cast("double")
+    count = n.cast("double")
+    var = F.when(count > 1, spread / (count * (count - 1)) * PH_STEP**2)
     means = [F.try_divide(F.sum(F.col(src) * w), wsum(F.col(src))).alias(name) for name, src in METRIC_MEANS.items()]
     return [
         means[0],
-        F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var)).alias("std_ph"),
+        F.sqrt(var).alias("std_ph"),
         *means[1:],
         F.sum(F.col(weight)).cast("long").alias("sample_count"),
     ]
@@ -94,8 +101,3 @@ def chemistry_metrics(
     return clean.groupBy(F.window(F.col(time_col), window).alias("window"), F.col(key)).agg(
         *measures, distinct_expr.alias(name)
     )
-
-
-def hourly_metrics(df: DataFrame, **kwargs) -> DataFrame:
-    """Hourly metrics on ingestion time, each sample counted once."""
-    return chemistry_metrics(df, **kwargs)

@@ -96,7 +96,8 @@ def histograms(values: DataFrame, bins: int = 30) -> DataFrame:
     """
     ranges = values.groupBy("column_name").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     lo, hi = bin_range(F.col("_min"), F.col("_max"))
-    ranges = broadcast_if_small(ranges.select("column_name", lo.alias("lo"), hi.alias("hi")))
+    # One row per profiled column, however many values there are.
+    ranges = F.broadcast(ranges.select("column_name", lo.alias("lo"), hi.alias("hi")))
     binned = values.join(ranges, on="column_name").select(
         "column_name", bin_index(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin")
     )

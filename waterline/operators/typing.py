@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waterline.functions.timefmt import parse_sample_date
-from waterline.operators.joins import broadcast_if_small
 from waterline.session import reliable_checkpoint
 from waterline.sources.workbooks import BOOLEAN, DATE, NUMBER
 
@@ -129,15 +128,6 @@ def assemble_table(cells: DataFrame, clean: Callable[[Column], Column]) -> DataF
     return wide.select(*[_typed(F.col(f"`{t.clean_name}`"), t.inferred_type).alias(t.clean_name) for t in types])
 
 
-def file_paths(files: DataFrame, fragment: str) -> DataFrame:
-    """Files whose path contains ``fragment`` (for example ``/sites/``)."""
-    return files.where(F.col("path").contains(fragment))
-
-
 def to_timestamp_text(text: Column) -> Column:
     """Sampling dates that arrive as text: ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``."""
     return F.coalesce(parse_sample_date(text), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-
-
-def restrict(cells: DataFrame, files: DataFrame) -> DataFrame:
-    return cells.join(broadcast_if_small(files.select("path")), on="path")

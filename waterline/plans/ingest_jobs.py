@@ -120,8 +120,8 @@ def conform_samples(table: DataFrame) -> DataFrame:
         kind = dict(table.dtypes)[source]
         if field.dataType.typeName() == "timestamp" and kind == "string":
             value = wb.to_timestamp_text(c)
-        elif field.dataType.typeName() == "string" and kind in ("double", "bigint"):
-            value = F.when(c.isNotNull(), F.format_string("%s", c.cast("string")))
+        elif field.dataType.typeName() == "string" and kind == "double":  # whole numbers are ids
+            value = F.when(c == F.floor(c), c.cast("decimal(38,0)").cast("string")).otherwise(c.cast("string"))
         else:
             value = c.try_cast(field.dataType)
         cols.append(value.alias(field.name))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waterline.functions.timefmt import utc_date
 from waterline.schemas import EVENT_TIME, MEASUREMENT_SCHEMA
 
 # Archive folders written here are partitioned by the UTC ingestion month, so
@@ -54,7 +55,7 @@ def read_archive_partitioned(spark: SparkSession, *paths: str) -> DataFrame:
 
 def with_ingest_month(df: DataFrame) -> DataFrame:
     """Add the UTC ingestion month (``yyyy-MM``) used to partition archive folders."""
-    return df.withColumn(ARCHIVE_PARTITION, F.date_format(F.col(EVENT_TIME), "yyyy-MM"))
+    return df.withColumn(ARCHIVE_PARTITION, F.date_format(utc_date(F.col(EVENT_TIME)), "yyyy-MM"))
 
 
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:

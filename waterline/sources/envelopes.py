@@ -56,8 +56,17 @@ def message_text(value: Column) -> Column:
 
 
 def parse_records(value: Column) -> Column:
-    """Array of text records, or null when the value is not a JSON array or object."""
-    return F.from_json(message_text(value), RECORDS_TYPE, _JSON_OPTIONS)
+    """Array of text records, or null when the value is not one complete JSON array or object.
+
+    Elements are parsed one by one: one that is not an object becomes null and
+    leaves its neighbours alone.  The value is read as the first of two array
+    elements, which only works if nothing follows it.
+    """
+    texts = "array<string>"
+    read = F.from_json(F.concat(F.lit("["), message_text(value), F.lit(',"end"]')), texts, _JSON_OPTIONS)
+    whole = F.when((F.size(read) == 2) & (F.get(read, F.lit(1)) == "end"), F.get(read, F.lit(0)))
+    elements = F.when(whole.startswith("["), F.from_json(whole, texts, _JSON_OPTIONS)).when(whole.startswith("{"), F.array(whole))
+    return F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, _RECORD_TEXT, _JSON_OPTIONS)))
 
 
 def _whole_int(text: Column) -> Column:

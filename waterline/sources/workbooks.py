@@ -14,6 +14,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from datetime import date, datetime, timedelta
 from xml.etree import ElementTree as ET
 
@@ -187,13 +188,17 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, int, str, str, float |
                 yield row_no, col_no, cell[0], cell[1], cell[2]
 
 
+# A decoded workbook leaves its task in parts of so many cells.
+CELLS_AT_ONCE = 50_000
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [f.name for f in CELL_SCHEMA.fields]
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            for row, col, kind, text, number in workbook_cells(bytes(content)):
-                out.append((path, row, col, kind, text, number))
-        yield pd.DataFrame(out, columns=[f.name for f in CELL_SCHEMA.fields])
+            cells = ((path, *cell) for cell in workbook_cells(bytes(content)))
+            while part := list(islice(cells, CELLS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=columns)
 
 
 def read_cells(files: DataFrame) -> DataFrame:
@@ -201,7 +206,9 @@ def read_cells(files: DataFrame) -> DataFrame:
     # Ship this module's code with the task, so executors need not have the
     # package installed to decode workbooks.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spread = files.select("path", "content").repartition(F.col("path"))
+    # With a given number of partitions small files aren't put back into one task.
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    spread = files.select("path", "content").repartition(tasks, "path")
     return spread.mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
