@@ -72,3 +72,22 @@ def test_offline_sink_stores_one_message_per_batch(spark, scratch):
     assert stored.count() == messages.count()
     decoded = envelopes.decode(stored)
     assert decoded.count() == spark.read.parquet(f"{tables('sf0.001')}/measurements.parquet").count()
+
+
+def test_publication_sends_every_batch_and_fails_with_its_sink(spark):
+    folder, sent = tables("sf0.001"), []
+    messages = jobs.table_publication(spark, folder, send=lambda m: sent.append(m.count()))
+    assert sent == [messages.count()] and sent[0] > 0
+
+    def broken(_):
+        raise ConnectionError("no broker")
+
+    with pytest.raises(ConnectionError):
+        jobs.table_publication(spark, folder, send=broken)
+
+
+def test_load_verification_logs_schema_and_five_rows(spark, caplog):
+    with caplog.at_level("INFO", logger="waterline"):
+        jobs.load_verification(spark, tables("sf0.001"))
+    lines = [r.getMessage() for r in caplog.records if r.getMessage().startswith("methods: ")]
+    assert len(lines) == 6 and "PROGRAM_ID:string" in lines[0]

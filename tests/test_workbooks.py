@@ -4,10 +4,12 @@ import io
 import zipfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from waterline.functions.headers import clean_dimension_header, clean_fact_header
 from waterline.operators import typing as wb
+from waterline.plans.ingest_jobs import conform_samples, load_dimension
 from waterline.sources.workbooks import read_cells, workbook_cells
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -172,3 +174,35 @@ def _replace_sheet_cells(content, old, new):
                 data = data.replace(old, new)
             dst.writestr(item, data)
     return out.getvalue()
+
+
+def _catalogue(spark, rows, shared):
+    content = make_workbook(rows, shared)
+    return read_cells(spark.createDataFrame([("file:/landing/sites/x.xlsx", content)], "path string, content binary"))
+
+
+def test_blank_rows_and_columns_without_a_header_are_kept(spark):
+    rows = {1: {"A": ("s", 0)}, 2: {"A": 1, "B": 5}, 4: {"A": 2}}
+    table = wb.assemble_table(_catalogue(spark, rows, ["Depth"]), clean_dimension_header)
+    assert table.columns == ["Depth", "column_2"]
+    assert sorted(table.collect(), key=str) == sorted([(1.0, 5.0), (None, None), (2.0, None)], key=str)
+
+
+def test_headers_that_clean_to_one_name_are_refused(spark):
+    rows = {1: {"A": ("s", 0), "B": ("s", 1)}, 2: {"A": 1, "B": 5}}
+    with pytest.raises(ValueError, match="site_id"):
+        wb.assemble_table(_catalogue(spark, rows, ["Site ID", "Site.ID"]), clean_dimension_header)
+
+
+def test_samples_keep_other_columns_on_request(spark):
+    table = spark.createDataFrame([(20000083.0, 1.5)], "SITE_ID double, DEPTH double")
+    assert "DEPTH" not in conform_samples(table).columns
+    row = conform_samples(table, keep_others=True).first()
+    assert row.SITE_ID == "20000083" and row.DEPTH == 1.5
+
+
+def test_catalogue_load_reports_rows_and_schema(spark, scratch, caplog):
+    cells = _catalogue(spark, {1: {"A": ("s", 0)}, 2: {"A": 1}}, ["Depth"])
+    with caplog.at_level("INFO", logger="waterline"):
+        assert load_dimension(cells, f"{scratch}/sites").collect() == [(1,)]
+    assert "1 rows, struct<Depth:bigint>" in caplog.text

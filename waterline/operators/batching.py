@@ -136,4 +136,4 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str, retries: in
 
 def write_messages(messages: DataFrame, path: str) -> None:
     """Offline sink: the messages as a Parquet table with a binary ``value``, like a topic dump."""
-    messages.select("batch_id", F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(path)
+    messages.select("batch_id", "record_count", F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(path)

@@ -71,16 +71,28 @@ def infer_file_types(cells: DataFrame) -> DataFrame:
     return joined.select("path", "col", rule.alias("inferred_type"))
 
 
+def column_names(cells: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
+    """``path``, ``col`` and ``clean_name`` of every used column; one without a header is named by its position."""
+    used = cells.select("path", "col").distinct()
+    names = used.join(headers(cells, clean).select("path", "col", "clean_name"), on=["path", "col"], how="left")
+    by_position = F.concat(F.lit("column_"), F.col("col").cast("string"))
+    return names.select("path", "col", F.coalesce(F.nullif("clean_name", F.lit("")), by_position).alias("clean_name"))
+
+
 def named_cells(cells: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
-    """Data cells with the cleaned name of their column's header."""
-    names = headers(cells, clean).select("path", "col", "clean_name")
-    data = cells.where(F.col("row") > 1)
-    return data.join(names, on=["path", "col"])
+    """Data cells with the name of their column."""
+    return cells.where(F.col("row") > 1).join(column_names(cells, clean), on=["path", "col"])
+
+
+def _refuse_clashes(names: DataFrame) -> None:
+    clash = names.groupBy("path", F.lower("clean_name").alias("name")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").first()
+    if clash:
+        raise ValueError(f"{clash.path}: {clash.n} columns are named {clash.name!r} once their headers are cleaned")
 
 
 def column_types(cells: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
     """Type and position of every cleaned column name across all files together."""
-    heads = headers(cells, clean)
+    heads = column_names(cells, clean)
     counts = _kind_counts(named_cells(cells, clean), ["clean_name"])
     files = heads.select("path").distinct()
     # One number: the data rows of all files together; a file without a
@@ -113,18 +125,26 @@ def _typed(cell: Column, spark_type: str) -> Column:
 def assemble_table(cells: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
     """One row per sheet row below the header, rows of all files together, typed columns.
 
+    Blank rows above a file's last used row are kept.  Two columns of a file whose
+    headers clean to the same name raise an error, as one would hide the other.
+
     Only the column list (names and types, a few rows) reaches the Spark
     driver; the rows are pivoted by the executors.  The cells are
     checkpointed first, so every workbook is decoded once although the
     column list and the pivot both read them.
     """
     cells = reliable_checkpoint(cells)
+    _refuse_clashes(column_names(cells, clean))
     types = column_types(cells, clean).orderBy("position", "clean_name").collect()
     names = [t.clean_name for t in types]
     data = named_cells(cells, clean).select(
         "path", "row", "clean_name", F.struct("text", "number").alias("cell")
     )
     wide = data.groupBy("path", "row").pivot("clean_name", names).agg(F.first("cell"))
+    sheet_rows = _rows_per_file(cells).where("data_rows > 0").select(
+        F.col("path").alias("_path"), F.explode(F.sequence(F.lit(2), F.col("data_rows") + 1)).alias("_row")
+    )
+    wide = sheet_rows.join(wide, (F.col("_path") == F.col("path")) & (F.col("_row") == F.col("row")), "left")
     return wide.select(*[_typed(F.col(f"`{t.clean_name}`"), t.inferred_type).alias(t.clean_name) for t in types])
 
 

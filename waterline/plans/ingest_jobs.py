@@ -8,6 +8,7 @@ folder; ``list_workbooks`` reads a live folder the same way.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from waterline.sources.workbooks import read_cells
 
 LOAD_TIME = "2025-01-01 00:00:00"
 
+log = logging.getLogger(__name__)
+
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -63,10 +66,15 @@ def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_dimension(cells: DataFrame, path: str) -> DataFrame:
-    """Assemble a catalogue table from cells, write it as Parquet (replacing it) and read it back."""
+    """Assemble a catalogue table from cells, write it as Parquet (replacing it) and read it back.
+
+    The stored table's row count and schema go to the log.
+    """
     table = wb.assemble_table(cells, clean_dimension_header)
     table.write.mode("overwrite").parquet(path)
-    return cells.sparkSession.read.parquet(path)
+    stored = cells.sparkSession.read.parquet(path)
+    log.info("%s: %d rows, %s", path, stored.count(), stored.schema.simpleString())
+    return stored
 
 
 def site_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +115,11 @@ def load_dimensions(cells: DataFrame, targets: dict[str, str]) -> DataFrame:
     return verification_report(stored)
 
 
-def conform_samples(table: DataFrame) -> DataFrame:
-    """Workbook sample columns to the canonical twelve; text that is not a value becomes null."""
+def conform_samples(table: DataFrame, keep_others: bool = False) -> DataFrame:
+    """Workbook sample columns to the canonical twelve; text that is not a value becomes null.
+
+    With ``keep_others`` the workbooks' other columns follow them unchanged.
+    """
     present = {c.upper(): c for c in table.columns}
     cols = []
     for field in MEASUREMENT_SCHEMA.fields:
@@ -125,6 +136,9 @@ def conform_samples(table: DataFrame) -> DataFrame:
         else:
             value = c.try_cast(field.dataType)
         cols.append(value.alias(field.name))
+    if keep_others:
+        canonical = {name.upper() for name in MEASUREMENT_SCHEMA.names}
+        cols += [F.col(f"`{c}`") for c in table.columns if c.upper() not in canonical]
     return table.select(*cols)
 
 

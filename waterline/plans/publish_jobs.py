@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterline.functions.cleaning import widen_integers
 from waterline.operators import batching
-from waterline.session import table_path, use_utc
+from waterline.session import new_run_dir, table_path, use_utc
 from waterline.sources import envelopes
 from waterline.sources.archive import read_archive
 from waterline.sources.dimensions import read_methods, read_sites
 
 PUBLISH_TIME = "2025-01-01 00:00:00"
 
+log = logging.getLogger(__name__)
+
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -48,10 +53,20 @@ def batch_totals(spark: SparkSession, tables_dir: str, batch_size: int = 10) ->
 
 
 def table_publication(spark: SparkSession, tables_dir: str, batch_size: int = 10,
-                      publish_time: str = PUBLISH_TIME) -> DataFrame:
-    """The archive as JSON messages of ten records, one row per batch."""
+                      publish_time: str = PUBLISH_TIME, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The archive as JSON messages of ten records, one row per batch.
+
+    The messages are stored in an outbox first.  ``send`` then gets them, such as
+    ``batching.publish`` with a broker and topic; its failure fails the job, and the
+    outbox still holds what was to be sent.
+    """
     stamped = assign_batches(spark, tables_dir, batch_size, publish_time)
-    return batching.encode_batches(stamped)
+    outbox = new_run_dir(spark, "outbox")
+    batching.write_messages(batching.encode_batches(stamped), outbox)
+    messages = spark.read.parquet(outbox).withColumn("value", F.col("value").cast("string"))
+    if send:
+        send(messages)
+    return messages
 
 
 def envelope_roundtrip(spark: SparkSession, tables_dir: str, batch_size: int = 10) -> DataFrame:
@@ -63,13 +78,14 @@ def envelope_roundtrip(spark: SparkSession, tables_dir: str, batch_size: int = 1
 
 
 def load_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row and column counts of each stored table, read back."""
+    """Row and column counts of each stored table, read back; schemas and five rows of each go to the log."""
     use_utc(spark)
     stored = {
         "measurements": spark.read.parquet(table_path(tables_dir, "measurements")),
         "site_info": read_sites(spark, table_path(tables_dir, "site_info")),
         "methods": read_methods(spark, table_path(tables_dir, "methods")),
     }
+    log_tables(stored)
     return verification_report(stored)
 
 
@@ -87,9 +103,12 @@ def verification_report(tables: dict[str, DataFrame]) -> DataFrame:
     return report
 
 
-def describe_tables(tables: dict[str, DataFrame], n: int = 5) -> dict[str, tuple[str, DataFrame]]:
-    """Each table's schema as text and a preview of ``n`` rows, for a load log."""
-    return {name: (df.schema.simpleString(), df.limit(n)) for name, df in tables.items()}
+def log_tables(tables: dict[str, DataFrame], n: int = 5) -> None:
+    """Log each table's schema and its first ``n`` rows."""
+    for name, df in tables.items():
+        log.info("%s: %s", name, df.schema.simpleString())
+        for row in df.take(n):
+            log.info("%s: %s", name, row.asDict())
 
 
 # Equivalent SQL (DuckDB, tables registered as views under their names).
