@@ -5,13 +5,14 @@ import os
 import time
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from waterline.operators.metrics import APPROX, EXACT, EXACT_SET, chemistry_metrics
 from waterline.sources import envelopes
 from waterline.streaming import monitor
-from waterline.streaming.late import late_rows
+from waterline.streaming.late import late_rows, on_time_records
 
 
 def _record(site, ingested):
@@ -26,8 +27,8 @@ def _record(site, ingested):
 LATE_FILES = [["10:10", "10:20"], ["12:30"], ["12:40"], ["10:30", "11:15"], ["15:00"]]
 
 
-def _write_landing(spark, folder):
-    for i, times in enumerate(LATE_FILES):
+def _write_landing(spark, folder, files=LATE_FILES):
+    for i, times in enumerate(files):
         value = json.dumps([_record(f"S{i}{j}", t) for j, t in enumerate(times)]).encode()
         row = [(None, value, "wq", 0, i, datetime(2024, 1, 1, i), 0)]
         path = os.path.join(folder, f"batch_{i}")
@@ -68,12 +69,23 @@ def test_append_drops_rows_for_closed_windows_and_complete_keeps_them(spark, scr
     assert _counts(chemistry_metrics(archive, distinct=EXACT)) == {10: 3, 11: 1, 12: 2, 15: 1}
 
 
-def test_late_row_replay_flags_the_dropped_row(spark, scratch):
+@pytest.mark.parametrize("files", [LATE_FILES, [["10:10"], ["12:30"], ["10:30"], ["10:40"], ["15:00"]]])
+def test_late_rows_are_those_the_append_metrics_miss(spark, scratch, files):
     landing = os.path.join(scratch, "landing")
-    _write_landing(spark, landing)
+    _write_landing(spark, landing, files)
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"}
+    messages = spark.readStream.schema(envelopes.ENVELOPE_SCHEMA).options(**options).parquet(landing)
+    layout = monitor.StreamLayout(os.path.join(scratch, "out"))
+    metrics = monitor.stream_metrics(monitor.decode_stream(messages), APPROX)
+    closed = monitor.start_closed_windows(metrics, layout.closed_windows, layout.checkpoint("metrics"))
+    on_time = monitor.start_enriched(on_time_records(messages), layout.enriched, layout.checkpoint("on_time"))
+    monitor.await_all([closed, on_time])
     stored = spark.read.schema(envelopes.ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
-    late = late_rows(stored).collect()
-    assert [(r.offset, r.ingestion_timestamp.strftime("%H:%M")) for r in late] == [(3, "10:30")]
+    late = late_rows(stored, spark.read.parquet(layout.enriched))
+    assert late.count() == 1
+    left = _counts(chemistry_metrics(envelopes.decode(stored).exceptAll(late.drop("partition", "offset"))))
+    emitted = _counts(spark.read.parquet(layout.closed_windows))
+    assert emitted and emitted == {hour: left[hour] for hour in emitted}
 
 
 def test_stream_equals_batch_on_stored_messages(spark, scratch):
@@ -122,12 +134,19 @@ def test_unparseable_messages_are_counted_on_the_stream(spark, scratch):
     # Made up for the test: one good message, one truncated and one that is not JSON.
     good = json.dumps([_record("S1", "10:00")])
     rows = [(None, v.encode(), "wq", 0, i, datetime(2024, 1, 1), 0) for i, v in enumerate([good, '[{"SITE_', "oops"])]
-    spark.createDataFrame(rows, envelopes.ENVELOPE_SCHEMA).coalesce(1).write.parquet(landing)
-    messages = envelopes.read_envelope_files_stream(spark, landing)
+    for row in rows:
+        spark.createDataFrame([row], envelopes.ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    messages = envelopes.read_envelope_files_stream(spark, landing, max_files_per_trigger=1)
     layout = monitor.StreamLayout(os.path.join(scratch, "out"))
-    query = monitor.start_raw_archive(monitor.decode_stream(messages), layout.raw_archive, layout.checkpoint("raw"))
-    monitor.await_all([query])
-    assert monitor.unparseable_count(query) == 2
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "1")  # the count must not rest on the progress a query remembers
+    try:
+        with monitor.UnparseableMessages(spark) as unparseable:
+            query = monitor.start_raw_archive(monitor.decode_stream(messages), layout.raw_archive, layout.checkpoint("raw"))
+            monitor.await_all([query])
+            assert unparseable.total(query) == 2
+    finally:
+        spark.conf.unset(kept)
     assert spark.read.parquet(layout.raw_archive).count() == 1
 
 

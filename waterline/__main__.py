@@ -53,7 +53,6 @@ JOBS = {
     "table_publication": publish_jobs.table_publication,
     "load_verification": publish_jobs.load_verification,
     "stream_monitoring": stream_jobs.stream_monitoring,
-    "stream_late_rows": stream_jobs.stream_late_rows,
     "workbook_ingest": ingest_jobs.workbook_ingest,
     "dimension_load": ingest_jobs.dimension_load,
     "workbook_backfill": ingest_jobs.workbook_backfill,

@@ -1,60 +1,45 @@
 """Rows the append-mode metrics drop because their window was already closed.
 
-Replaying the topic in broker order with one message per micro-batch, the
-watermark in effect for a message is the latest event time of all earlier
-messages minus the delay.  A record is dropped when its window's end is at
-or before that watermark; such rows are still in the raw archive, so
+Which rows are too late depends on how the stream was cut into micro-batches,
+so Spark itself decides: a second query over the same messages, with the same
+watermark and windows, stores the place of every record it lets through.  The
+records missing there are the late ones; the raw archive still holds them, so
 reprocessing recovers them.
-
-The running maximum over all earlier messages is computed in two levels:
-messages are range-partitioned in broker order into chunks of about
-``CHUNK_MESSAGES`` messages (ranges come from sampling, so a busy hour is
-split like any other), a small table of per-chunk maxima gives the prefix
-over earlier chunks, and a window inside each chunk gives the rest.  No task
-holds more than one chunk of message summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waterline.operators.joins import broadcast_if_small
 from waterline.schemas import EVENT_TIME, MEASUREMENT_COLUMNS
-from waterline.session import reliable_checkpoint
 from waterline.sources import envelopes
 
-CHUNK_MESSAGES = 200_000
+PLACE = ["partition", "offset", "record_index"]
 
 
-def late_rows(messages: DataFrame, delay_seconds: int = 3600, window_seconds: int = 3600) -> DataFrame:
-    """Decoded records that a 1-hour watermark would drop, with the watermark that dropped them."""
-    keep = ("partition", "offset", "timestamp")
-    records = envelopes.decode(messages, keep=keep)
-    per_message = records.groupBy(*keep).agg(F.max(EVENT_TIME).alias("_latest"))
-    chunks = max(1, -(-per_message.count() // CHUNK_MESSAGES))
-    per_message = per_message.repartitionByRange(chunks, "timestamp", "partition", "offset").withColumn(
-        "_chunk", F.spark_partition_id()
+def _placed_samples(messages: DataFrame) -> DataFrame:
+    records = messages.select(
+        "partition", "offset", F.posexplode(envelopes.parse_records(F.col("value"))).alias("record_index", "rec")
     )
-    per_message = reliable_checkpoint(per_message)
+    return records.where("rec is not null").select(*PLACE, *envelopes.typed_record(F.col("rec")))
 
-    chunk_latest = per_message.groupBy("_chunk").agg(F.max("_latest").alias("_chunk_latest"))
-    earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before_chunk = chunk_latest.select("_chunk", F.max("_chunk_latest").over(earlier_chunks).alias("_before_chunk"))
 
-    in_chunk = Window.partitionBy("_chunk").orderBy("timestamp", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    running = per_message.withColumn("_before_in_chunk", F.max("_latest").over(in_chunk))
-    seen = running.join(broadcast_if_small(before_chunk), on="_chunk", how="left")
-    latest_before = F.greatest(F.col("_before_chunk"), F.col("_before_in_chunk"))
-    watermarks = seen.select(
-        "partition", "offset",
-        F.timestamp_micros(F.unix_micros(latest_before) - F.lit(delay_seconds * 1_000_000)).alias("watermark"),
-    )
+def on_time_records(messages: DataFrame, delay: str = "1 hour", window: str = "1 hour") -> DataFrame:
+    """Place of every streamed record whose window was still open, to be written in append mode.
+
+    Run it over the same micro-batches as the metrics.  Its state holds a record's place
+    until the record's window closes.
+    """
+    timed = _placed_samples(messages).select(*PLACE, EVENT_TIME).withWatermark(EVENT_TIME, delay)
+    return timed.select(F.window(EVENT_TIME, window).alias("window"), *PLACE).dropDuplicates()
+
+
+def late_rows(messages: DataFrame, on_time: DataFrame) -> DataFrame:
+    """Samples of the stored ``messages`` that the stream found too late, given what ``on_time_records`` wrote.
 
-    window_us = window_seconds * 1_000_000
-    window_end_us = (F.floor(F.unix_micros(EVENT_TIME) / F.lit(window_us)) + 1) * F.lit(window_us)
-    flagged = records.join(watermarks, on=["partition", "offset"])
-    late = flagged.where(F.col("watermark").isNotNull() & (window_end_us <= F.unix_micros("watermark")))
-    return late.select("partition", "offset", *MEASUREMENT_COLUMNS, "watermark")
+    Samples without an event time belong to no window and are not listed.  A message that
+    is stored twice counts as on time if either copy was.
+    """
+    dated = _placed_samples(messages).where(F.col(EVENT_TIME).isNotNull())
+    return dated.join(on_time.select(*PLACE), PLACE, "left_anti").select("partition", "offset", *MEASUREMENT_COLUMNS)
