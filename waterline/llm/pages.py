@@ -99,11 +99,13 @@ def _key(kind: str, furniture: bool) -> str:
 def learn_weights(pages: DataFrame, size: int = SAMPLE_PAGES) -> dict[str, float]:
     """Log odds of standing in an article, by kind of tag and by element around a word.
 
-    Only pages with an article element teach anything; without any, words outside
-    furniture weigh 1 and everything else -1.
+    Only pages with an id and an article element teach anything; without any, words
+    outside furniture weigh 1 and everything else -1.
     """
     marked = pages.filter(F.col("html").contains("<article"))
-    sample = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(size)
+    # Only ids are sorted, as the pages themselves would all pass through one task.
+    picked = marked.select("page_id").dropna().distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(size)
+    sample = marked.join(F.broadcast(picked), "page_id", "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
