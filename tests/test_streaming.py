@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from waterline.operators.metrics import APPROX, EXACT, EXACT_SET, chemistry_metrics
+from waterline.operators.metrics import APPROX, EXACT, chemistry_metrics, combine_sites, site_sums
+from waterline.plans.versions import metrics_schema
 from waterline.sources import envelopes
 from waterline.streaming import monitor
 from waterline.streaming.late import late_rows, on_time_records
@@ -42,6 +43,10 @@ def _counts(df):
     return {r.window.start.hour: r.sample_count for r in df.collect()}
 
 
+def _view(spark, layout):
+    return monitor.read_live_view(spark, layout.live_view, metrics_schema("unique_sites"))
+
+
 def test_append_drops_rows_for_closed_windows_and_complete_keeps_them(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _write_landing(spark, landing)
@@ -58,11 +63,15 @@ def test_append_drops_rows_for_closed_windows_and_complete_keeps_them(spark, scr
         monitor.stream_metrics(samples, APPROX), layout.closed_windows, layout.checkpoint("metrics")
     )
     live = monitor.start_live_view(
-        monitor.stream_metrics(samples, EXACT_SET), layout.live_view, layout.checkpoint("live")
+        monitor.stream_metrics(samples, EXACT), layout.live_view, layout.checkpoint("live")
     )
     monitor.await_all([raw, closed, live])
     assert _counts(spark.read.parquet(layout.closed_windows)) == {10: 2, 11: 1, 12: 2}
-    assert _counts(spark.read.parquet(layout.live_view)) == {10: 3, 11: 1, 12: 2, 15: 1}
+    assert _counts(_view(spark, layout)) == {10: 3, 11: 1, 12: 2, 15: 1}
+    assert len(os.listdir(layout.live_view)) == monitor.KEPT_VIEWS
+    # A view whose write was cut short is never read.
+    os.makedirs(f"{layout.live_view}/view={time.time_ns()}")
+    assert _view(spark, layout).count() == 4
     archive = spark.read.parquet(layout.raw_archive)
     assert archive.count() == 7
     # Reprocessing the archive recovers exactly the complete-mode counts.
@@ -92,7 +101,7 @@ def test_stream_equals_batch_on_stored_messages(spark, scratch):
     folder = tables("sf0.001")
     messages = envelopes.read_envelope_files_stream(spark, folder, pattern="envelopes.parquet")
     layout = monitor.StreamLayout(os.path.join(scratch, "eq"))
-    metrics = monitor.stream_metrics(monitor.decode_stream(messages), EXACT_SET)
+    metrics = monitor.stream_metrics(monitor.decode_stream(messages), EXACT)
     raw = monitor.start_raw_archive(monitor.decode_stream(messages), layout.raw_archive, layout.checkpoint("raw"))
     live = monitor.start_live_view(metrics, layout.live_view, layout.checkpoint("live"))
     monitor.await_all([raw, live])
@@ -102,7 +111,7 @@ def test_stream_equals_batch_on_stored_messages(spark, scratch):
     archived = read_archive(spark, layout.raw_archive)
     assert archived.exceptAll(batch_rows).count() == 0 and batch_rows.exceptAll(archived).count() == 0
     expected = chemistry_metrics(batch_rows, distinct=EXACT)
-    streamed = spark.read.parquet(layout.live_view)
+    streamed = _view(spark, layout)
     same_key = (F.col("e.window") == F.col("s.window")) & F.col("e.WATERBODY_TYPE").eqNullSafe(
         F.col("s.WATERBODY_TYPE")
     )
@@ -166,7 +175,7 @@ def test_monitoring_resumes_from_checkpoints_without_loss_or_repeats(spark, scra
             spark.readStream.schema(envelopes.ENVELOPE_SCHEMA)
             .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing)
         )
-        return monitor.start_monitoring(messages, sites, methods, layout, live_distinct=EXACT_SET)
+        return monitor.start_monitoring(messages, sites, methods, layout, live_distinct=EXACT)
 
     first = start()
     for query in first.all():
@@ -174,6 +183,22 @@ def test_monitoring_resumes_from_checkpoints_without_loss_or_repeats(spark, scra
     second = start()
     monitor.await_all(second.all())
     assert read_archive(spark, layout.raw_archive).count() == 7
-    assert _counts(spark.read.parquet(layout.live_view)) == {10: 3, 11: 1, 12: 2, 15: 1}
+    assert _counts(_view(spark, layout)) == {10: 3, 11: 1, 12: 2, 15: 1}
     closed = _counts(spark.read.parquet(layout.closed_windows))
     assert closed.get(11) == 1 and closed.get(12) == 2 and 15 not in closed
+
+
+def test_site_sums_combine_to_the_metrics_of_all_rows(spark):
+    # Made up for the test: a null site, a site seen twice, NaN and null values.
+    hour = datetime(2024, 1, 1, 10, 5)
+    rows = [("A", 6.0, 1.0), ("A", 6.0, None), ("B", 6.2, float("nan")), (None, None, 3.0)]
+    samples = spark.createDataFrame(
+        [(s, "Lake", hour, ph, so4, None, None) for s, ph, so4 in rows] + [("C", None, hour, 5.0, 1.0, 1.0, 1.0)] * 3,
+        "SITE_ID string, WATERBODY_TYPE string, ingestion_timestamp timestamp, PH_LAB double, SO4_UEQ_L double, "
+        "CA_UEQ_L double, ANC_UEQ_L double",
+    )
+    found = {r.WATERBODY_TYPE: r for r in combine_sites(site_sums(samples)).collect()}
+    lake, untyped = found["Lake"], found[None]
+    assert (lake.sample_count, lake.unique_sites, lake.avg_sulfate, lake.avg_calcium) == (4, 2, 2.0, None)
+    assert lake.avg_ph == pytest.approx(18.2 / 3) and lake.std_ph == pytest.approx(0.2 / 3**0.5)
+    assert (untyped.sample_count, untyped.unique_sites, untyped.avg_ph, untyped.std_ph) == (3, 1, 5.0, 0.0)

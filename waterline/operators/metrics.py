@@ -1,7 +1,7 @@
 """Chemistry metrics per time window and waterbody type.
 
 The same function serves the batch layer (exact distinct sites) and the
-stream (approximate or set-based distinct sites under a watermark).  All
+stream (approximate distinct sites, or sums per site for exact ones).  All
 measures are algebraic or sketch-based, so Spark combines them map-side
 before the shuffle and one hot window never gathers its raw rows in a task.
 """
@@ -21,7 +21,6 @@ PH_STEP = 1e-7
 
 EXACT = "exact"  # count_distinct, batch only
 APPROX = "approx"  # HLL sketch, bounded state per group
-EXACT_SET = "set"  # size(collect_set), exact on a stream at the cost of state per site
 
 
 def sketch_log_k(rsd: float) -> int:
@@ -33,8 +32,6 @@ def _distinct_sites(mode: str, rsd: float) -> tuple[str, Column]:
     site = F.col("SITE_ID")
     if mode == EXACT:
         return "unique_sites", F.count_distinct(site)
-    if mode == EXACT_SET:
-        return "unique_sites", F.size(F.collect_set(site)).cast("long")
     if mode == APPROX:
         # The DataSketches HLL keeps small sets as exact coupon lists before
         # switching to registers, so windows with a handful of sites are
@@ -53,29 +50,58 @@ def _unweighted_measures() -> list[Column]:
     ]
 
 
-def _weighted_measures(weight: str) -> list[Column]:
-    """Measures over rows repeated ``weight`` times, without materialising the repeats."""
-    w = F.col(weight).cast("double")
-
-    def wsum(c: Column) -> Column:
-        return F.sum(F.when(c.isNotNull(), w))
+def _sums(weight: Column) -> dict[str, Column]:
+    """Sums over rows repeated ``weight`` times, without materialising the repeats.
 
+    All measures but the site count follow from them, and sums of parts add up to those of the whole.
+    """
     # Sums of squares nearly cancel, so they are kept as whole numbers of PH_STEP, which add up exactly.
     ph = F.round(F.col("PH_LAB") / PH_STEP).cast("decimal(18,0)")
-    times = F.col(weight).cast("decimal(18,0)")
-    n = F.sum(F.when(ph.isNotNull(), times)).cast("decimal(38,0)")
-    s1 = F.sum((ph * times).cast("decimal(38,0)"))
-    s2 = F.sum((ph * ph * times).cast("decimal(38,0)"))
-    spread = (n * s2 - s1 * s1).cast("double")
+    times = weight.cast("decimal(18,0)")
+    sums = {
+        "rows": F.sum(weight),
+        "ph_rows": F.sum(F.when(ph.isNotNull(), times)),
+        "ph_sum": F.sum((ph * times).cast("decimal(38,0)")),
+        "ph_squares": F.sum((ph * ph * times).cast("decimal(38,0)")),
+    }
+    for name, source in METRIC_MEANS.items():
+        value, w = F.col(source), weight.cast("double")
+        sums |= {f"{name}_sum": F.sum(value * w), f"{name}_rows": F.sum(F.when(value.isNotNull(), w))}
+    return sums
+
+
+def _measures(sums: dict[str, Column]) -> list[Column]:
+    n = sums["ph_rows"].cast("decimal(38,0)")
+    spread = (n * sums["ph_squares"] - sums["ph_sum"] * sums["ph_sum"]).cast("double")
     count = n.cast("double")
     var = F.when(count > 1, spread / (count * (count - 1)) * PH_STEP**2)
-    means = [F.try_divide(F.sum(F.col(src) * w), wsum(F.col(src))).alias(name) for name, src in METRIC_MEANS.items()]
-    return [
-        means[0],
-        F.sqrt(var).alias("std_ph"),
-        *means[1:],
-        F.sum(F.col(weight)).cast("long").alias("sample_count"),
-    ]
+    means = [F.try_divide(sums[f"{name}_sum"], sums[f"{name}_rows"]).alias(name) for name in METRIC_MEANS]
+    return [means[0], F.sqrt(var).alias("std_ph"), *means[1:], sums["rows"].cast("long").alias("sample_count")]
+
+
+def _in_windows(df: DataFrame, time_col: str, window: str) -> tuple[DataFrame, Column]:
+    clean = clean_chemistry(df, CHEMISTRY_COLUMNS).where(F.col(time_col).isNotNull())
+    return clean, F.window(F.col(time_col), window).alias("window")
+
+
+def site_sums(
+    df: DataFrame, time_col: str = EVENT_TIME, window: str = "1 hour", key: str = GROUP_KEY, weight: str | None = None
+) -> DataFrame:
+    """Sums per window, key value and site, from which ``combine_sites`` makes metrics.
+
+    A stream keeps them as its state where sites must be counted exactly: one small row for
+    each site, spread over tasks, instead of one row that holds all sites of a busy window.
+    """
+    clean, hour = _in_windows(df, time_col, window)
+    sums = _sums(F.col(weight) if weight else F.lit(1))
+    return clean.groupBy(hour, F.col(key), "SITE_ID").agg(*(c.alias(name) for name, c in sums.items()))
+
+
+def combine_sites(sums: DataFrame, key: str = GROUP_KEY) -> DataFrame:
+    """The measures of ``chemistry_metrics`` with exact ``unique_sites``, from the rows of ``site_sums``."""
+    names = [c for c in sums.columns if c not in ("window", key, "SITE_ID")]
+    measures = _measures({name: F.sum(name) for name in names})
+    return sums.groupBy("window", key).agg(*measures, F.count("SITE_ID").alias("unique_sites"))
 
 
 def chemistry_metrics(
@@ -95,9 +121,7 @@ def chemistry_metrics(
     non-null ``SITE_ID``.  With ``weight``, each row counts that many times,
     which reproduces aggregating after a one-to-many join.
     """
-    clean = clean_chemistry(df, CHEMISTRY_COLUMNS).where(F.col(time_col).isNotNull())
+    clean, hour = _in_windows(df, time_col, window)
     name, distinct_expr = _distinct_sites(distinct, rsd)
-    measures = _weighted_measures(weight) if weight else _unweighted_measures()
-    return clean.groupBy(F.window(F.col(time_col), window).alias("window"), F.col(key)).agg(
-        *measures, distinct_expr.alias(name)
-    )
+    measures = _measures(_sums(F.col(weight))) if weight else _unweighted_measures()
+    return clean.groupBy(hour, F.col(key)).agg(*measures, distinct_expr.alias(name))

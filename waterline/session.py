@@ -23,18 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-# Workbook files are large binary rows; small Arrow batches keep each Python
-# worker to a few files at a time.
-WORKBOOK_ARROW_BATCH = 16
-
-
-def limit_arrow_batches(spark: SparkSession, rows: int = WORKBOOK_ARROW_BATCH) -> None:
-    """Cap the rows per Arrow batch handed to Python workers (never raises the cap)."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set(key, str(rows))
-
 
 def build_session(app_name: str = "waterline", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with the recommended settings."""
