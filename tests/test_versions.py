@@ -5,7 +5,7 @@ import os
 from tests.rows import samples
 from waterline.plans.reprocess import reprocess_time_range
 from waterline.plans.versions import list_versions, read_versions
-from waterline.sources.archive import archive_has_data, combine, read_archive
+from waterline.sources.archive import archive_has_data, combine, compact, read_archive
 
 ROWS = [
     ("A", "P1", "Lake", 6.0, 1.0, 2.0, 3.0, "2024-04-02 10:00:00"),
@@ -112,3 +112,12 @@ def test_stream_sink_folder_is_read_through_its_log_beside_a_backfill(spark, scr
     streamed = read_archive(spark, layout.raw_archive).count()
     samples(spark, ROWS).write.parquet(os.path.join(layout.raw_archive, "stray"))
     assert read_archive(spark, backfill, layout.raw_archive).count() == len(ROWS) + streamed
+
+
+def test_compacting_twice_changes_only_the_number_of_copies(spark):
+    late = [(*row[:-1], "2024-09-01 00:00:00") for row in ROWS]
+    once = compact(samples(spark, ROWS + late[:2] + ROWS[:1]))
+    assert {(r.SITE_ID, r.ingestion_timestamp.month, r.copies) for r in once.collect()} == {("A", 4, 3), ("B", 5, 2), ("C", 8, 1)}
+    again = compact(once.drop("copies"))
+    assert again.where("copies != 1").count() == 0
+    assert again.drop("copies").exceptAll(once.drop("copies")).count() == 0

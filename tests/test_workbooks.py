@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waterline.functions.headers import clean_dimension_header, clean_fact_header
 from waterline.operators import typing as wb
 from waterline.plans.ingest_jobs import conform_samples, load_dimension
-from waterline.sources.workbooks import read_cells, workbook_cells
+from waterline.sources.workbooks import fault, read_cells, unreadable, workbook_cells
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -206,3 +206,31 @@ def test_catalogue_load_reports_rows_and_schema(spark, scratch, caplog):
     with caplog.at_level("INFO", logger="waterline"):
         assert load_dimension(cells, f"{scratch}/sites").collect() == [(1,)]
     assert "1 rows, struct<Depth:bigint>" in caplog.text
+
+
+def _without(content, name, replacement=None):
+    """The workbook without one of its parts, or with other text in it."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for part in old.namelist():
+            if part != name:
+                new.writestr(part, old.read(part))
+            elif replacement is not None:
+                new.writestr(part, replacement)
+    return out.getvalue()
+
+
+def test_unreadable_files_are_found_by_their_content(spark):
+    # Made up for the test: files damaged in different ways.
+    good = make_workbook({1: {"A": ("s", 0)}, 2: {"A": 1}}, ["Site"], second_sheet=f"<worksheet {NS}/>")
+    first = "xl/worksheets/sheet1.xml"
+    at = good.index(b"<sheetData>")
+    files = {
+        "good.xlsx": (good, None), "good.bin": (good, None), "empty.xlsx": (b"", "zip"), "text.xlsx": (b"SITE_ID,PH_LAB", "zip"),
+        "cut.xlsx": (good[: len(good) // 2], "zip"), "flipped.xlsx": (good[:at] + b"?" + good[at + 1 :], "zip"),
+        "no_workbook.xlsx": (_without(good, "xl/workbook.xml"), "sheet"), "no_sheet.xlsx": (_without(good, first), "sheet"),
+        "open_tag.xlsx": (_without(good, first, f"<worksheet {NS}><sheetData>"), "sheet"),
+    }
+    assert {name: fault(content) for name, (content, _) in files.items()} == {name: why for name, (_, why) in files.items()}
+    listing = spark.createDataFrame([(name, content) for name, (content, _) in files.items()], "path string, content binary")
+    assert {r.path: r.reason for r in unreadable(listing).collect()} == {n: why for n, (_, why) in files.items() if why}

@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from waterline.plans import archive_jobs, ingest_jobs, profile_jobs, publish_jobs
+from waterline.plans import archive_jobs, ingest_jobs, profile_jobs, publish_jobs, trend_jobs
 from waterline.session import build_session
 from waterline.streaming import jobs as stream_jobs
 
@@ -31,6 +31,12 @@ JOBS = {
     "stage_counts": archive_jobs.stage_counts_job,
     "range_reprocessing": archive_jobs.range_reprocessing,
     "daily_reprocessing": archive_jobs.daily_reprocessing_job,
+    "version_changes": archive_jobs.version_changes,
+    "archive_compaction": archive_jobs.archive_compaction,
+    "site_trends": trend_jobs.site_trends,
+    "methods_in_force": trend_jobs.methods_in_force,
+    "serving_view": stream_jobs.serving_view,
+    "unreadable_workbooks": ingest_jobs.unreadable_workbooks,
     "archive_combine": archive_jobs.archive_combine,
     "combined_hourly_metrics": archive_jobs.combined_hourly_metrics,
     "stream_decode": archive_jobs.stream_decode,

@@ -16,11 +16,12 @@ from waterline.functions.timefmt import utc
 from waterline.operators import enrich
 from waterline.operators.filters import lookback, time_range
 from waterline.operators.metrics import APPROX, EXACT, chemistry_metrics
-from waterline.plans.reprocess import FAN_OUT_WEIGHT, daily_reprocessing, reprocess_time_range, stage_counts
-from waterline.plans.versions import list_versions, metrics_schema, read_versions
+from waterline.plans.reprocess import FAN_OUT_WEIGHT, daily_reprocessing, range_metrics, reprocess_time_range, stage_counts
+from waterline.plans.versions import compare_versions, list_versions, metrics_schema, read_versions, write_version
+from waterline.schemas import MEASUREMENT_SCHEMA
 from waterline.session import new_run_dir, table_path, use_utc
 from waterline.sources import envelopes
-from waterline.sources.archive import archive_has_data, combine, read_archive
+from waterline.sources.archive import ARCHIVE_PARTITION, archive_has_data, combine, compact, read_archive, with_ingest_month
 from waterline.sources.dimensions import read_methods, read_sites
 
 # Quarter used by the range examples: April to June 2024, up to 23:30 on its last day.
@@ -235,6 +236,27 @@ def approx_hourly_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chemistry_metrics(rows, distinct=APPROX).select("window", "WATERBODY_TYPE", "approx_unique_sites")
 
 
+def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a later reprocessing changed: April to June as archived against May to July without repeated rows."""
+    archive = _archive(spark, tables_dir)
+    root = new_run_dir(spark, "versions")
+    write_version(range_metrics(archive, "2024-04-01", "2024-06-30 23:59:59.999999"), root, "before")
+    write_version(range_metrics(archive.dropDuplicates(), "2024-05-01", "2024-07-31 23:59:59.999999"), root, "after")
+    return compare_versions(*(read_versions(spark, root, version).drop("version_id") for version in ("before", "after")))
+
+
+def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive rewritten with every sample once, without the copies of resent messages.
+
+    The stored result can be reprocessed like any archive; ``copies`` says how many rows a sample had.
+    """
+    path = f"{new_run_dir(spark, 'compaction')}/raw"
+    compacted = with_ingest_month(compact(_archive(spark, tables_dir)))
+    compacted.write.partitionBy(ARCHIVE_PARTITION).parquet(path)
+    schema = T.StructType([*MEASUREMENT_SCHEMA.fields, T.StructField("copies", T.LongType())])
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 # Equivalent SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return.  Tests compare each job with its statement.
 
@@ -439,3 +461,32 @@ CLEAN_SAMPLES_SQL = """SELECT
 FROM measurements"""
 
 CLEAN_HOURLY_METRICS_SQL = metrics_sql(f"({CLEAN_SAMPLES_SQL})")
+
+_MEASURES = ["avg_ph", "std_ph", "avg_sulfate", "avg_calcium", "avg_anc", "sample_count", "unique_sites"]
+
+
+def _between_sql(rows: str, start: str, end: str) -> str:
+    return metrics_sql(f"(SELECT * FROM {rows} WHERE ingestion_timestamp >= TIMESTAMPTZ '{start} 00:00:00+00'"
+                       f" AND ingestion_timestamp < TIMESTAMPTZ '{end} 00:00:00+00')")
+
+
+VERSION_CHANGES_SQL = f"""WITH b AS ({_between_sql("measurements", "2024-04-01", "2024-07-01")}),
+a AS ({_between_sql(f"(SELECT DISTINCT * FROM ({ARCHIVE_COLUMNS_SQL}))", "2024-05-01", "2024-08-01")})
+SELECT coalesce(b."window", a."window") AS "window", coalesce(b.WATERBODY_TYPE, a.WATERBODY_TYPE) AS WATERBODY_TYPE,
+  CASE WHEN b.sample_count IS NULL THEN 'added' WHEN a.sample_count IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  {", ".join(f"{side[0]}.{c} AS {side}_{c}" for side in ("before", "after") for c in _MEASURES)}
+FROM b FULL JOIN a ON b."window" = a."window" AND b.WATERBODY_TYPE IS NOT DISTINCT FROM a.WATERBODY_TYPE
+WHERE b.sample_count IS DISTINCT FROM a.sample_count"""
+
+ARCHIVE_COMPACTION_SQL = """WITH m AS (SELECT * REPLACE (
+    CASE WHEN isnan(PH_LAB) THEN NULL ELSE PH_LAB + 0 END AS PH_LAB,
+    CASE WHEN isnan(SO4_UEQ_L) THEN NULL ELSE SO4_UEQ_L + 0 END AS SO4_UEQ_L,
+    CASE WHEN isnan(CA_UEQ_L) THEN NULL ELSE CA_UEQ_L + 0 END AS CA_UEQ_L,
+    CASE WHEN isnan(ANC_UEQ_L) THEN NULL ELSE ANC_UEQ_L + 0 END AS ANC_UEQ_L) FROM measurements),
+numbered AS (SELECT *,
+    row_number() OVER (same ORDER BY ingestion_timestamp NULLS LAST, batch_id NULLS LAST) AS number,
+    count(*) OVER same AS copies
+  FROM m WINDOW same AS (PARTITION BY SITE_ID, PROGRAM_ID, DATE_SMP, SAMPLE_LOCATION, SAMPLE_TYPE, WATERBODY_TYPE,
+    PH_LAB, SO4_UEQ_L, CA_UEQ_L, ANC_UEQ_L))
+SELECT SITE_ID, PROGRAM_ID, DATE_SMP, SAMPLE_LOCATION, SAMPLE_TYPE, WATERBODY_TYPE, PH_LAB, SO4_UEQ_L, CA_UEQ_L,
+  ANC_UEQ_L, ingestion_timestamp, batch_id, copies FROM numbered WHERE number = 1"""

@@ -21,7 +21,7 @@ from waterline.plans.publish_jobs import verification_report
 from waterline.schemas import MEASUREMENT_SCHEMA
 from waterline.session import new_run_dir, table_path, use_utc
 from waterline.sources.archive import read_archive, write_archive
-from waterline.sources.workbooks import read_cells
+from waterline.sources.workbooks import read_cells, unreadable
 
 LOAD_TIME = "2025-01-01 00:00:00"
 
@@ -148,3 +148,20 @@ def workbook_backfill(spark: SparkSession, tables_dir: str, load_time: str = LOA
     stamped = backfill_stamp(conform_samples(table), datetime.fromisoformat(load_time))
     write_archive(stamped, f"{out}/raw/backfill", mode="overwrite")
     return read_archive(spark, f"{out}/raw/backfill")
+
+
+def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that are no readable workbooks, set aside while the others are loaded.
+
+    Cells of the readable files and a copy of the set-aside ones are stored side
+    by side; the number set aside goes to the log.
+    """
+    use_utc(spark)
+    out = new_run_dir(spark, "landing")
+    files = spark.read.parquet(table_path(tables_dir, "landing_files"))
+    unreadable(files).write.parquet(f"{out}/unreadable")
+    faults = spark.read.schema("path string, reason string").parquet(f"{out}/unreadable")
+    files.join(faults, "path").write.parquet(f"{out}/set_aside")
+    read_cells(files.join(faults, "path", "left_anti")).write.parquet(f"{out}/cells")
+    log.info("%d landing files set aside in %s", faults.count(), out)
+    return faults

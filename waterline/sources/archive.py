@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waterline.functions.cleaning import clean_chemistry
 from waterline.functions.timefmt import utc_date
-from waterline.schemas import EVENT_TIME, MEASUREMENT_SCHEMA
+from waterline.schemas import CHEMISTRY_COLUMNS, EVENT_TIME, MEASUREMENT_SCHEMA
 
 # Archive folders written here are partitioned by the UTC ingestion month, so
 # a time-range read lists and opens only the months in range.  Months rather
@@ -92,3 +93,16 @@ def archive_has_data(spark: SparkSession, *paths: str) -> bool:
         return not read_archive(spark, *paths).isEmpty()
     except (PySparkException, Py4JJavaError):
         return False
+
+
+def compact(samples: DataFrame) -> DataFrame:
+    """Each sample once, as first archived, with the number of its ``copies``.
+
+    Rows are copies when everything but their ingestion time and batch is
+    equal; NaN counts as null.
+    """
+    stamp, batch = F.col(EVENT_TIME), F.col("batch_id")
+    identity = [name for name in MEASUREMENT_SCHEMA.names if name not in (EVENT_TIME, "batch_id")]
+    first = F.min(F.struct(stamp.isNull(), stamp, batch.isNull(), batch)).alias("first")
+    grouped = clean_chemistry(samples, CHEMISTRY_COLUMNS).groupBy(*identity).agg(first, F.count(F.lit(1)).alias("copies"))
+    return grouped.select(*identity, f"first.{EVENT_TIME}", "first.batch_id", "copies")

@@ -13,6 +13,7 @@ import math
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 from datetime import date, datetime, timedelta
@@ -201,15 +202,47 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(part, columns=columns)
 
 
-def read_cells(files: DataFrame) -> DataFrame:
-    """Cells of every file in a binary-file listing (``path``, ``content``)."""
+def _spread(files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of the files, dealt out to many tasks."""
     # Ship this module's code with the task, so executors need not have the
     # package installed to decode workbooks.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # With a given number of partitions small files aren't put back into one task.
     tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("path", "content").repartition(tasks, "path")
-    return spread.mapInPandas(_decode_batches, CELL_SCHEMA)
+    return files.select("path", "content").repartition(tasks, "path")
+
+
+def read_cells(files: DataFrame) -> DataFrame:
+    """Cells of every file in a binary-file listing (``path``, ``content``)."""
+    return _spread(files).mapInPandas(_decode_batches, CELL_SCHEMA)
+
+
+def fault(content: bytes) -> str | None:
+    """Why a file is no readable workbook: ``zip`` for a damaged or foreign file, ``sheet`` for its first sheet."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        if archive.testzip() is not None:
+            return "zip"
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
+        return "zip"
+    try:
+        with archive.open(_first_sheet_path(archive)) as sheet:
+            for _, element in ET.iterparse(sheet):
+                element.clear()
+    except (KeyError, ValueError, AttributeError, ET.ParseError):
+        return "sheet"
+    return None
+
+
+def unreadable(files: DataFrame) -> DataFrame:
+    """``path`` and ``reason`` of the files in a binary-file listing that are no readable workbooks."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            reasons = pd.DataFrame({"path": batch["path"], "reason": [fault(bytes(c)) for c in batch["content"]]})
+            yield reasons[reasons["reason"].notna()]
+
+    return _spread(files).mapInPandas(check, "path string, reason string")
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:

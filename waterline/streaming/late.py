@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waterline.schemas import EVENT_TIME, MEASUREMENT_COLUMNS
+from waterline.functions.timefmt import utc_lit
+from waterline.operators.metrics import EXACT, chemistry_metrics
+from waterline.schemas import EVENT_TIME, GROUP_KEY, MEASUREMENT_COLUMNS
 from waterline.sources import envelopes
 
 PLACE = ["partition", "offset", "record_index"]
@@ -43,3 +45,21 @@ def late_rows(messages: DataFrame, on_time: DataFrame) -> DataFrame:
     """
     dated = _placed_samples(messages).where(F.col(EVENT_TIME).isNotNull())
     return dated.join(on_time.select(*PLACE), PLACE, "left_anti").select("partition", "offset", *MEASUREMENT_COLUMNS)
+
+
+def recovered_windows(archived: DataFrame, emitted: DataFrame, watermark: str) -> DataFrame:
+    """Windows that lost late rows: how many, the emitted metrics (``live_``) and those over all archived rows.
+
+    ``watermark`` is the last one of the query that emitted the windows, as
+    its progress reports it.  Windows that were still open then lost nothing.
+    """
+    measures = ["avg_ph", "std_ph", "avg_sulfate", "avg_calcium", "avg_anc", "sample_count"]
+    live = emitted.select(
+        F.col("window").alias("live_window"), F.col(GROUP_KEY).alias("live_key"), *(F.col(c).alias(f"live_{c}") for c in measures)
+    )
+    closed = chemistry_metrics(archived, distinct=EXACT).where(F.col("window.end") <= utc_lit(watermark))
+    same = (F.col("window") == F.col("live_window")) & F.col(GROUP_KEY).eqNullSafe(F.col("live_key"))
+    both = closed.join(live, same, "left").fillna(0, ["live_sample_count"])
+    return both.withColumn("dropped_rows", F.col("sample_count") - F.col("live_sample_count")).where("dropped_rows > 0").select(
+        "window", GROUP_KEY, "dropped_rows", *(f"live_{c}" for c in measures), *measures, "unique_sites"
+    )
