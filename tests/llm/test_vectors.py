@@ -23,6 +23,17 @@ def test_links_match_comparing_all_vectors(spark):
     assert all(got[i].kept == (got[i].component_id == i) for i in got)
 
 
+def test_links_within_a_group_that_holds_a_third_of_all_vectors(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 64))
+    x[:500] = x[0] + 0.1 * rng.normal(size=(500, 64))
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = sum(r.n_links for r in vectors.link_vectors(docs).collect())
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.98).sum() - len(x)
+    assert expected > 200_000 and 0.97 * expected <= got <= expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     a = [1.0, 2.0]
     rows = [

@@ -21,8 +21,12 @@ from waterline.llm.storage import stored
 from waterline.session import table_path
 
 COSINE = 0.98
-# Pivots are a sample of the vectors, picked by a hash of their ids; this bounds what reaches the driver.
+# Pivots are picked by a hash of their ids from a sample POOL times as large; this bounds what reaches the driver.
 PIVOTS = 256
+POOL = 4
+# Pivots are less alike than this. Members of a large group would otherwise be about
+# equally far from many pivots out of their own group, and share few of the nearest.
+APART = 0.9
 NEAREST = 8
 SHARED = 3
 
@@ -36,6 +40,15 @@ def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _apart(vectors: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` vectors that are not close to one taken before."""
+    taken: list[int] = []
+    for i, likeness in enumerate(vectors @ vectors.T):
+        if len(taken) < most and (likeness[taken] < APART).all():
+            taken.append(i)
+    return vectors[taken]
+
+
 def _nearest_pivots(pivots: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds the numbers of the nearest pivots of the vector's own dimension, nearest first."""
 
@@ -120,11 +133,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, pivots: int = PIVOT
         .withColumn("dimension", F.size("vector")),
         "vectors-classes",
     )
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(pivots).select("dimension", "vector").collect()
+    sample = classes.orderBy(F.xxhash64("id"), "id").limit(POOL * pivots).select("dimension", "vector").collect()
     by_dimension: dict[int, list] = {}
     for row in sample:
         by_dimension.setdefault(row.dimension, []).append(row.vector)
-    known = {d: _matrix(pa.array(v), len(v)) for d, v in by_dimension.items()}
+    known = {d: _apart(_matrix(pa.array(v), len(v)), pivots) for d, v in by_dimension.items()}
     described = classes.select("id", "label", "copies", "dimension", "vector").mapInArrow(
         _nearest_pivots(known), "id long, label string, copies long, dimension int, vector array<double>, pivots array<int>"
     )
