@@ -26,12 +26,12 @@ def smallest_reachable(ids, edges):
     return label
 
 
-def brute_force(rows):
+def brute_force(rows, percent):
     sets = {d: shingles(t) for d, t in rows if d is not None}
     ids = sorted(sets)
     edges = [
         (a, b) for i, a in enumerate(ids) for b in ids[i + 1 :]
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     label = smallest_reachable(ids, edges)
     return sorted((d, len(sets[d]), label[d], label[d] == d) for d in ids)
@@ -53,12 +53,13 @@ def made_up_rows():
     return [*rows, (1, None), (2, ""), (3, "  \n"), (4, "one"), (5, "ONE"), (6, "É"), (7, "é")]
 
 
-def test_matches_comparing_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_matches_comparing_all_pairs(spark, percent):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    expected = brute_force(rows)
+    expected = brute_force(rows, percent)
     assert sum(not r[3] for r in expected) > 50
-    assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == expected
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs, percent).collect())) == expected
 
 
 def test_rows_without_id_and_repeated_rows(spark):

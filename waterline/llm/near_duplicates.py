@@ -25,7 +25,9 @@ from waterline.llm.text import Spans, Words, mix, pieces, split_words
 from waterline.session import table_path
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 85
+SIMILARITY_PERCENT = 80
+# The table of documents with their groups lists only closer copies.
+LISTED_PERCENT = 85
 # At most 64, as a document's posted coordinates are kept as the bits of a long.
 COORDINATES = 64
 
@@ -265,4 +267,4 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with its group of near duplicates and whether it is the one to keep."""
-    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"))
+    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"), LISTED_PERCENT)
