@@ -3,7 +3,8 @@
 For each language a suffix automaton of sample text knows every phrase that
 occurs in it.  A text is parsed greedily into the longest phrases that each
 automaton knows; the language that needs the fewest, weighed by what naming a
-phrase of its sample costs, wins.
+phrase of its sample costs, wins.  Letters that a sample lacks are spelled out at
+a price, or the shortest sample would be the cheapest.
 """
 
 from __future__ import annotations
@@ -135,6 +136,24 @@ def phrase_bits(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.nda
     return np.stack([np.bincount(owner, p, len(texts)) for p in phrases], axis=1) * cost
 
 
+@lru_cache(maxsize=1)
+def _letter_bits(samples: tuple[tuple[str, str], ...]) -> np.ndarray:
+    """What spelling out a letter costs in each language: a phrase of the longest sample if the own one lacks it."""
+    price = np.full((256, len(samples)), _parser(samples)[4].max())
+    price[_BREAK] = 0
+    for column, (_, text) in enumerate(samples):
+        price[_folded(np.frombuffer(text.encode(), np.uint8)), column] = 0
+    return price
+
+
+def spelling_bits(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.ndarray:
+    """Bits that each text costs in letters missing from each language's sample."""
+    data, at = utf8(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(at))
+    used = np.bincount(owner * 256 + _folded(data), minlength=len(texts) * 256)
+    return used.reshape(-1, 256) @ _letter_bits(samples)
+
+
 def learn_samples(docs: DataFrame) -> tuple[tuple[str, str], ...]:
     """(language, text) pairs: a bounded sample of the documents (doc_id, text, lang) that have a language."""
     known = docs.filter("lang is not null and text is not null")
@@ -163,7 +182,8 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            bits = phrase_bits(batch.column("text"), samples) if names else np.zeros((batch.num_rows, 1))
+            text = batch.column("text")
+            bits = phrase_bits(text, samples) + spelling_bits(text, samples) if names else np.zeros((batch.num_rows, 1))
             best = bits.argmin(axis=1)
             score = 1 / np.exp2(-(bits - bits.min(axis=1, keepdims=True)) / 8).sum(axis=1)
             known = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & bool(names)
