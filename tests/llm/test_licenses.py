@@ -24,6 +24,30 @@ def test_notices_with_changes_and_none(spark):
     assert got[0][4] == 0.8 and got[1][4] == 1 and 0.95 < got[2][4] < 1
 
 
+def test_tells_similar_licences_apart(spark):
+    later = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    bsd = {name: text for name, text in licenses.TEMPLATES if name.startswith("BSD")}
+    notices = [
+        ("GPL-2.0", later.format("General Public License", 2)), ("GPL-3.0", later.format("General Public License", 3)),
+        ("LGPL-2.1", later.format("Lesser General Public License", 2.1)), ("LGPL-3.0", later.format("Lesser General Public License", 3)),
+        ("AGPL-3.0", later.format("Affero General Public License", 3)),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+        ("CC-BY-3.0", "Licensed under CC BY 3.0."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("BSD-2-Clause", bsd["BSD-2-Clause"]), ("BSD-3-Clause", bsd["BSD-3-Clause"]),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."), ("CC0-1.0", "Licensed under CC0 1.0."),
+        ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License v3."),
+        (None, "Released under the Example License."), (None, "This work is licensed under the GNU General Public License, version 9."),
+    ]
+    got = found(spark, [(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(notices)])
+    assert [(g[0], g[1]) for g in got] == [(i, name) for i, (name, _) in enumerate(notices) if name]
+
+
 def test_finds_every_notice_line_of_the_stored_documents(spark):
     docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet")
     lines = {

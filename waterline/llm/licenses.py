@@ -3,12 +3,14 @@
 Fingerprints of the notice templates, thinned by winnowing, form an inverted
 index.  A document's word runs looked up in it give candidate places; there
 the template is aligned with the text within a band of word shifts, which
-allows for changed, missing and inserted words.
+allows for changed, missing and inserted words, but not in what tells licences
+apart: their names, versions and conditions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +21,32 @@ from pyspark.sql import functions as F
 from waterline.llm.text import FOLDED_VALUES, Spans, Words, pieces, split_words
 from waterline.session import table_path
 
+_GNU = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met"
+)
+_BSD_CONDITIONS = (
+    ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution."
+)
+
 # Wording of common licence notices, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -36,20 +64,48 @@ TEMPLATES = (
         '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((name, f"This work is licensed under the GNU {title}, version {version}.") for name, title, version in _GNU),
+    *(
+        (
+            name,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        )
+        for name, title, version in _GNU
+    ),
+    *(
+        (
+            name,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+            f"version {version} as published by the Free Software Foundation.",
+        )
+        for name, title, version in _GNU
+    ),
+    *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}.") for code, _ in _CREATIVE_COMMONS for version in ("4.0", "3.0")),
+    *(
+        (f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License.")
+        for code, title in _CREATIVE_COMMONS
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+    ),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *(
+        (
+            f"EPL-{version}",
+            f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v{version}",
+        )
+        for version in ("1.0", "2.0")
+    ),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_CONDITIONS),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met",
+        f"{_BSD}{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ),
     (
         "MPL-2.0",
@@ -67,6 +123,14 @@ RUN_WORDS = 3
 WINNOW = 3
 MIN_COVERAGE = 0.8
 
+# Names and conditions that a notice must share with its template; spellings of a group count as one.
+_TELLING = re.compile(
+    r"\b(?:apache|mit|gnu|mozilla|eclipse|cc0|affero|(?P<lesser>lesser|library(?=\s+general))"
+    r"|(?P<nc>nc|non-?commercial)|(?P<nd>nd|no-?deriv\w*)|(?P<sa>sa|share-?alike))\b",
+    re.IGNORECASE,
+)
+_VERSION = re.compile(r"(?<![\d.])\d{1,2}(?:\.\d+)*(?!\d)")
+
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
@@ -123,8 +187,15 @@ def align(template: list[int], text: list[int], shift: int, band: int) -> tuple[
     return top[0], -top[1], top[2]
 
 
-def _matches(hashes: np.ndarray, hits: list[tuple[int, int]], bodies) -> list[tuple[int, float, int, int]]:
-    """(template, coverage, first word, end) of the notices in one text; of overlapping ones the one with most words."""
+def _same_license(template: str, passage: str, rest: str) -> bool:
+    """Whether both have the same names and conditions, and the template's version, if any, comes first in passage and rest."""
+    told = [{m.lastgroup or m[0].lower() for m in _TELLING.finditer(text)} for text in (template, passage)]
+    versions = [[m[0].removesuffix(".0") for m in _VERSION.finditer(text)][:1] for text in (template, f"{passage} {rest}")]
+    return told[0] == told[1] and (not versions[0] or versions[0] == versions[1])
+
+
+def _matches(hashes: np.ndarray, hits: list[tuple[int, int]], bodies, fits: Callable[[int, int, int, int], bool]) -> list[tuple[int, float, int, int]]:
+    """(template, coverage, first word, end) of the notices in one text that ``fits``; of overlapping ones the one with most words."""
     found = []
     done: set[tuple[int, int]] = set()
     for template, start in sorted(hits):
@@ -136,7 +207,7 @@ def _matches(hashes: np.ndarray, hits: list[tuple[int, int]], bodies) -> list[tu
         low = max(0, start - band)
         part = hashes[low : start + len(body) + 2 * band].tolist()
         matched, first, last = align(body, part, start - low, 2 * band)
-        if matched >= MIN_COVERAGE * len(body):
+        if matched >= MIN_COVERAGE * len(body) and fits(template, low + first, low + last + 1, len(body) - matched):
             found.append((matched, template, matched / len(body), low + first, low + last + 1))
     out: list[tuple[int, float, int, int]] = []
     for _, template, coverage, first, end in sorted(found, key=lambda m: (-m[0], -m[2], m[1], m[3])):
@@ -149,7 +220,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """A row for each licence notice in ``docs`` (doc_id, text).
 
     ``coverage`` is the share of the template's words that the passage has in
-    order, at least MIN_COVERAGE; the passage takes the words from
+    order, at least MIN_COVERAGE, with the same name, version and conditions; the passage takes the words from
     ``start_word`` to before ``end_word``.  Null and empty texts have no notices;
     repeated rows report theirs each time.
     """
@@ -172,9 +243,16 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
             rows = []
             for owner, places in hits.items():
                 first, end = words.first[owner], words.first[owner + 1]
-                for template, coverage, a, b in _matches(hashes[first:end], places, bodies):
-                    passage = words.data[words.start[first + a] : words.end[first + b - 1]].tobytes().decode()
-                    rows.append((ids[owner], templates[template][0], coverage, a, b, passage))
+
+                def passage(a: int, b: int, first: int = first) -> str:
+                    return words.data[words.start[first + a] : words.end[first + b - 1]].tobytes().decode() if a < b else ""
+
+                # A version written in another way can stand behind the last word that matches.
+                fits = lambda template, a, b, missing: _same_license(
+                    templates[template][1], passage(a, b), passage(b, min(b + missing, end - first))
+                )
+                for template, coverage, a, b in _matches(hashes[first:end], places, bodies, fits):
+                    rows.append((ids[owner], templates[template][0], coverage, a, b, passage(a, b)))
             columns = zip(*rows) if rows else [()] * 6
             types = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
