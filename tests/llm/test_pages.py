@@ -20,6 +20,15 @@ def test_page_without_article_element(spark):
     assert pages.main_text(PAGE.replace('div class="content"', "article"), weights) == expected
 
 
+def test_long_adverts_between_paragraphs(spark):
+    weights = pages.learn_weights(spark.read.parquet(f"{tables('sf0.01')}/pages.parquet"))
+    advert = f'<div class="ad">{"<p>Buy <b>this</b> now</p>" * 40}</div>'
+    middle = " ".join(["word"] * 60)
+    page = f"<body><nav>Home</nav><article><p>Five words open this story.</p>{advert}<p>{middle}</p>{advert}<p>Five words close it too.</p></article></body>"
+    expected = f"Five words open this story.\n{middle}\nFive words close it too."
+    assert pages.main_text(page, weights) == expected
+
+
 def test_stored_pages_give_their_whole_article(spark):
     folder = tables("sf0.01")
     html = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}

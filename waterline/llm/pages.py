@@ -3,7 +3,8 @@
 Words score by the element they stand in and tags by their name, with weights
 learned from pages that mark their article.  Words outside articles and most
 tags get negative weights, so a linear scan for the run with the largest sum finds
-where the article begins and ends.
+where the article begins and ends.  What stands in adverts, menus and the like is cut
+from the text anyway and doesn't count.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from waterline.session import table_path
 
 # Weights are learned from about this many pages, picked by a hash of their ids.
 SAMPLE_PAGES = 500
-# No word speaks more for an article than this; one in an advert or menu speaks against it by 1.
+# No word speaks more for an article than this.
 MOST_PER_WORD = 3.0
 
 TOKEN = re.compile(
@@ -126,15 +127,17 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """Blocks of the best-scoring run of the page, without furniture, joined by line breaks."""
     tokens = list(scan(html))
     best, total, begin, span = 0.0, 0.0, 0, (0, 0)
+    within = False
     for i, (kind, text, _, furniture) in enumerate(tokens):
+        if furniture and within:  # only the tag that opens an advert or menu counts, whatever its length
+            continue
+        within = furniture
         key = _key(kind, furniture)
         if kind.startswith("<"):
             # A tag never speaks for an article, only more or less against it.
             total += min(-0.01, weights.get(key, -0.1) / 4)
         else:
-            words = len(text.split())
-            weight = weights.get(key, 1.0)
-            total += words * (-1.0 if furniture else min(weight, MOST_PER_WORD))
+            total += len(text.split()) * min(weights.get(key, 1.0), MOST_PER_WORD)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
