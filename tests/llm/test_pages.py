@@ -29,6 +29,19 @@ def test_long_adverts_between_paragraphs(spark):
     assert pages.main_text(page, weights) == expected
 
 
+def test_subjects_named_like_furniture_stay(spark):
+    weights = pages.learn_weights(spark.read.parquet(f"{tables('sf0.01')}/pages.parquet"))
+    page = """<body><article><h1>A long title of the story</h1><p>First words of the story, quite a few.</p><h2 id="related-work">Related work</h2>
+<section id="social-history"><p>Some social history.</p></section><p class="notice-period">A month of notice.</p>
+<div class="wide ad-container">Buy this</div><div id="comments">Great read</div><p>Last words of the story, also a few.</p></article></body>"""
+    expected = (
+        "A long title of the story\nFirst words of the story, quite a few.\nRelated work\nSome social history.\nA month of notice.\n"
+        "Last words of the story, also a few."
+    )
+    assert pages.main_text(page, weights) == expected
+    assert pages.main_text(page.replace("article>", "div>"), weights) == expected
+
+
 def test_stored_pages_give_their_whole_article(spark):
     folder = tables("sf0.01")
     html = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}

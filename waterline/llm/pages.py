@@ -34,7 +34,7 @@ TOKEN = re.compile(
     r"""|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z/][^>]*\Z""",
     re.DOTALL | re.IGNORECASE,
 )
-LABELLED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+LABELLED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 # Elements that begin a new block of text.
 BLOCKS = frozenset(
@@ -50,12 +50,32 @@ FURNITURE_WORDS = frozenset(
 )
 
 
-def _furniture(name: str, rest: str) -> bool:
+# Beside these words one of the above still names furniture ("ad-container"); any other makes it a subject ("related-work").
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container content form icons inner item items left link links list module outer panel "
+    "right section signup slot top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PASSAGES = HEADINGS | {"p", "section"}
+
+
+def _furniture(name: str, rest: str, article: bool) -> bool:
+    """Whether an element, in an article or not, is furniture by its name or labels.
+
+    Ids of headings, and of passages of an article, are link targets named after their subject.
+    """
     if name in FURNITURE:
         return True
     if not rest or name in ("html", "body", "article", "main"):
         return False
-    return any(not FURNITURE_WORDS.isdisjoint(re.findall(r"[a-z]+", m.lower())) for m in LABELLED.findall(rest))
+    for attribute, value in LABELLED.findall(rest):
+        if attribute.lower() == "id" and name in (PASSAGES if article else HEADINGS):
+            continue
+        for label in value.lower().split():
+            words = set(re.findall(r"[a-z]+", label))
+            if words & FURNITURE_WORDS and (words <= FURNITURE_WORDS | PLACE_WORDS or not (article or name in PASSAGES)):
+                return True
+    return False
 
 
 def scan(html: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -85,7 +105,7 @@ def scan(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             open_elements.pop()
             _, article, furniture = open_elements[-1]
         article |= name == "article"
-        outside = furniture or _furniture(name, token["rest"]) or (name == "header" and not article)
+        outside = furniture or _furniture(name, token["rest"], article) or (name == "header" and not article)
         yield f"<{name}>", "", article, outside
         if name not in VOID and not token["rest"].endswith("/"):
             open_elements.append((name, article, outside))
