@@ -107,10 +107,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words; ``fold_case`` hashes A to Z like a to z."""
+def split_words(texts: pa.Array, fold_case: bool = False, inside: np.ndarray = INK) -> Words:
+    """Find and hash the words; ``fold_case`` hashes A to Z like a to z, ``inside`` tells which bytes words are made of."""
     data, at = utf8(texts)
-    ink = INK[data]
+    ink = inside[data]
     begins, ends = ink.copy(), ink.copy()
     begins[1:] &= ~ink[:-1]
     ends[:-1] &= ~ink[1:]
