@@ -20,18 +20,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterline.llm.lattice import Spellings, Vocabulary, read_vocabulary, reweighted
 from waterline.llm.storage import stored
-from waterline.llm.text import Spans, mix, pieces, split_words
+from waterline.llm.text import BYTE_VALUES, Spans, mix, pieces, split_words
 from waterline.session import table_path
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 PHRASE_WORDS = 12
 # Units that make up more than one in so many of their kind are looked up inside the tasks; there can't be more of them.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 FITTING_ROUNDS = 2
 # Words are spelled in groups of about this many bytes.
 SPELLED_BYTES = 1 << 18
@@ -69,16 +70,18 @@ def split_phrases(hashes: np.ndarray, first: np.ndarray) -> Phrases:
     return Phrases(bounds, owner, Spans(hashes).hash(bounds[:-1], bounds[1:]))
 
 
-def _signed(hashes: np.ndarray) -> pa.Array:
-    return pa.array(hashes.view(np.int64))
+def _binary(data: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Bytes cut into parts of the given sizes."""
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _counted(found: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables(found).group_by(["kind", "hash"]).aggregate([("word", "min"), ("n", "sum")]).rename_columns(["kind", "hash", "word", "n"])
+    return pa.concat_tables(found).group_by(["kind", "unit"]).aggregate([("n", "sum")]).rename_columns(["kind", "unit", "n"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and phrases with their number in training texts, which may be 0."""
+    """Words, and phrases by their hashes, with their number in training texts, which may be 0 for words."""
     found: list[pa.Table] = []
     for batch in pieces(batches, "text"):
         trains = batch.column("trains").to_numpy(zero_copy_only=False)
@@ -87,13 +90,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = LOWER[words.data]
         hashes, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
         size = (words.end - words.start)[at]
-        offsets = np.concatenate([[0], np.cumsum(size)])
-        spelled = data[np.arange(offsets[-1]) + np.repeat(words.start[at] - offsets[:-1], size)]
-        text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled)])
-        of_words = np.bincount(which, trains[words.owner()], len(hashes)).astype(np.int64)
+        spelled = data[np.arange(size.sum()) + np.repeat(words.start[at] - np.cumsum(size) + size, size)]
+        times = np.bincount(which, trains[words.owner()], len(hashes)).astype(np.int64)
         seen, n = np.unique(phrases.hash[trains[phrases.owner]], return_counts=True)
-        for kind, key, word, number in ((WORD, hashes, text, of_words), (PHRASE, seen, pa.nulls(len(seen), pa.binary()), n)):
-            found.append(pa.table({"kind": pa.array(np.full(len(key), kind, np.int32)), "hash": _signed(key), "word": word, "n": pa.array(number)}))
+        for kind, unit, number in ((WORD, _binary(spelled, size), times), (PHRASE, _binary(seen, np.full(len(seen), 8)), n)):
+            found.append(pa.table({"kind": pa.array(np.full(len(number), kind, np.int32)), "unit": unit, "n": pa.array(number)}))
         if sum(t.num_rows for t in found) > MERGED:
             found = [_counted(found)]
             if found[0].num_rows > MERGED // 2:
@@ -102,11 +103,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _counted(found).to_batches(max_chunksize=1 << 16)
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, Spellings]]:
-    for batch in pieces(batches, "word", SPELLED_BYTES):
-        word = batch.column("word").cast(pa.large_binary())
-        at = np.frombuffer(word.buffers()[1], np.int64)[word.offset : word.offset + len(word) + 1]
-        yield batch, Spellings(vocabulary, np.frombuffer(word.buffers()[2] or b"", np.uint8), at[:-1], np.diff(at))
+def _parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a binary column, and where in them each value starts and how long it is."""
+    column = column.cast(pa.large_binary())
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8), at[:-1], np.diff(at)
 
 
 def fit_pieces(words: DataFrame, vocabulary_path: str, rounds: int = FITTING_ROUNDS) -> np.ndarray:
@@ -122,12 +123,12 @@ def fit_pieces(words: DataFrame, vocabulary_path: str, rounds: int = FITTING_ROU
         def expect(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             vocabulary = read_vocabulary(vocabulary_path)
             uses = np.zeros(len(weights))
-            for _, spellings in _spelled(batches, vocabulary):
-                uses += spellings.uses(weights)
+            for batch in pieces(batches, "unit", SPELLED_BYTES):
+                uses += Spellings(vocabulary, *_parts(batch.column("unit"))).uses(weights)
             piece = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(uses[piece])], ["piece", "uses"])
 
-        found = words.select("word").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+        found = words.select("unit").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
         if not found.num_rows:
             break
         uses = np.zeros(len(weights))
@@ -179,7 +180,7 @@ class Model:
 def learn(docs: DataFrame, vocabulary_path: str) -> Model:
     """Count the words and phrases of the texts of ``docs`` (trains, text) that train, and rate every word of all texts."""
     counted = stored(
-        docs.select("trains", "text").mapInArrow(_count, "kind int, hash long, word binary, n long").groupBy("kind", "hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")),
+        docs.select("trains", "text").mapInArrow(_count, "kind int, unit binary, n long").groupBy("kind", "unit").agg(F.sum("n").alias("n")),
         "likelihood-counts",
     )
     known = {
@@ -195,16 +196,19 @@ def learn(docs: DataFrame, vocabulary_path: str) -> Model:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = read_vocabulary(vocabulary_path)
-        for batch, spellings in _spelled(batches, vocabulary):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("hash"), batch.column("n"), pa.array(spellings.log_probability(weights))], ["hash", "n", "log_p"]
-            )
+        for batch in pieces(batches, "unit", SPELLED_BYTES):
+            is_word = pc.equal(batch.column("kind"), WORD)
+            spelled, whole = batch.filter(is_word), batch.filter(pc.invert(is_word))
+            data, start, size = _parts(spelled.column("unit"))
+            hashes = Spans(BYTE_VALUES[data]).hash(start, start + size)
+            log_p = Spellings(vocabulary, data, start, size).log_probability(weights)
+            data, start, _ = _parts(whole.column("unit"))
+            phrases = data[start[:, None] + np.arange(8)].view(np.uint64)[:, 0]
+            for part, hash_, value in ((spelled, hashes, pa.array(log_p)), (whole, phrases, pa.nulls(len(phrases), pa.float64()))):
+                yield pa.RecordBatch.from_arrays([part.column("kind"), pa.array(hash_.view(np.int64)), part.column("n"), value], ["kind", "hash", "n", "log_p"])
 
     log_p = _log_sum(_seen(F.col("n"), words), F.col("log_p") + F.log(F.lit(words.rest)))
-    rated = counted.filter(F.col("kind") == WORD).select("hash", "n", "word").mapInArrow(rate, "hash long, n long, log_p double")
-    units = rated.select(F.lit(WORD).alias("kind"), "hash", "n", log_p.alias("log_p")).unionByName(
-        counted.filter(F.col("kind") == PHRASE).select("kind", "hash", "n"), allowMissingColumns=True
-    )
+    units = counted.mapInArrow(rate, "kind int, hash long, n long, log_p double").withColumn("log_p", F.when(F.col("kind") == WORD, log_p))
     end = float(np.log(texts / words.total)) if texts else 0.0
     return Model(stored(units, "likelihood-units"), words, level[PHRASE], end, texts)
 
@@ -220,7 +224,7 @@ def _find(table: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return np.where(there, n[place], 0), np.where(there, log_p[place], 0)
 
 
-ROWS = "row long, phrase int, kind int, hash long, own int, n long, log_p double, log_base double, n_tokens long, n_known long, whole int, trains boolean"
+ROWS = "row long, phrase int, kind int, hash long, own int, n long, log_p double, log_base double, n_words long, n_common long, trains boolean"
 
 
 def log_likelihood(docs: DataFrame, trains: Column, vocabulary_path: str) -> DataFrame:
@@ -268,13 +272,12 @@ def log_likelihood(docs: DataFrame, trains: Column, vocabulary_path: str) -> Dat
                 (np.where(training[owner], times[which], 0), 0, 0),
                 (seen, 0, 0),
                 (np.bincount(inside, log_p, len(owner)), 0, 0),
-                (np.bincount(inside, np.where(common, np.log(n + 1.0) - base_total, 0), len(owner)), 0, 0),
-                (lengths, 0, 0),
-                (np.bincount(inside, common, len(owner)), 0, 0),
-                (0, 0, 1),
+                (0, 0, np.bincount(owner[inside], np.where(common, np.log(n + 1.0) - base_total, 0), texts)),
+                (0, 0, found.counts),
+                (0, 0, np.bincount(owner[inside], common, texts)),
             ]
             sizes = (len(owner), len(rare), texts)
-            schema = [c.split() for c in ROWS.split(", ")]
+            schema = [c.split() for c in ROWS.split(", ")[:-1]]
             kinds = {"long": np.int64, "int": np.int32, "double": np.float64}
             arrays = [
                 pa.array(np.concatenate([np.broadcast_to(part, size) for part, size in zip(column, sizes)]).astype(kinds[kind]))
@@ -282,32 +285,36 @@ def log_likelihood(docs: DataFrame, trains: Column, vocabulary_path: str) -> Dat
             ]
             others = len(owner) + len(rare)
             arrays += [pa.concat_arrays([pa.nulls(others, c.type), c]) for c in (batch.column("trains"), batch.column("doc_id"))]
-            yield pa.RecordBatch.from_arrays(arrays, [*(name for name, _ in schema), "doc_id"])
+            yield pa.RecordBatch.from_arrays(arrays, [*(name for name, _ in schema), "trains", "doc_id"])
 
     rows = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(parts, f"{ROWS}, doc_id {dict(docs.dtypes)['doc_id']}")
-    units = model.units.select("kind", "hash", F.col("n").alias("unit_n"), F.col("log_p").alias("unit_log_p"))
+    units = model.units.select("kind", "hash", F.col("n").alias("times"), F.col("log_p").alias("unit_log_p"))
     is_word = F.col("kind") == WORD
     by_phrase = (
         rows.join(units, ["kind", "hash"], "left")
+        .select(
+            "row", "phrase", "log_base", "n_words", "n_common", "trains", "doc_id",
+            F.when(is_word, F.col("unit_log_p")).otherwise(F.col("log_p")).alias("spelled"),
+            F.when(is_word, F.col("times")).alias("times"),
+            F.when(~is_word, F.greatest("n", F.coalesce("times", F.lit(0))) - F.col("own")).alias("elsewhere"),
+        )
         .repartition("row")
         .groupBy("row", "phrase")
         .agg(
-            F.sum(F.when(is_word, F.col("unit_log_p")).otherwise(F.col("log_p"))).alias("spelled"),
-            F.sum(F.when(is_word, F.log(F.col("unit_n") + 1) - base_total).otherwise(F.col("log_base"))).alias("log_base"),
-            F.sum(F.when(is_word, 0).otherwise(F.greatest("n", F.coalesce("unit_n", F.lit(0))) - F.col("own"))).alias("elsewhere"),
-            F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.count_if(is_word & (F.col("unit_n") > 0))).alias("n_known"),
-            F.max("whole").alias("whole"), F.max("trains").alias("trains"), F.max("doc_id").alias("doc_id"),
+            F.sum("spelled").alias("spelled"), F.sum("elsewhere").alias("elsewhere"),
+            (F.sum("log_base") + F.coalesce(F.sum(F.log(F.col("times") + 1) - base_total), F.lit(0))).alias("log_base"),
+            F.sum("n_words").alias("n_words"), (F.sum("n_common") + F.count_if(F.col("times") > 0)).alias("n_known"),
+            F.max("trains").alias("trains"), F.max("doc_id").alias("doc_id"),
         )
     )
-    log_p = F.when(F.col("whole") == 1, F.lit(model.end)).otherwise(
+    log_p = F.when(F.col("phrase") < 0, F.lit(model.end)).otherwise(
         _log_sum(_seen(F.col("elsewhere"), phrases), F.col("spelled") + float(np.log(phrases.rest)))
     )
     base_end = float(np.log(model.texts + 1)) - base_total
     return by_phrase.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("trains").alias("trains"),
-        (F.sum("n_tokens") + 1).alias("n_tokens"),
+        (F.sum("n_words") + 1).alias("n_tokens"),
         (F.sum("n_known") + int(model.texts > 0)).alias("n_known"),
         F.lit(words.total).cast("long").alias("train_tokens"),
         ((F.sum("log_base") + base_end) / np.log(10)).alias("base_score"),
