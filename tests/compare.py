@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["measurements", "site_info", "methods", "envelopes", "workbooks"]
+TABLES = ["measurements", "site_info", "methods", "envelopes", "workbooks", "polled_envelopes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+
 from tests.rows import samples
 from waterline.plans.reprocess import reprocess_time_range
-from waterline.plans.versions import list_versions, read_versions
+from waterline.plans.versions import list_versions, read_versions, replaced_writes, write_version
 from waterline.sources.archive import archive_has_data, combine, compact, read_archive
+from waterline.sources.commits import CommitLog
 
 ROWS = [
     ("A", "P1", "Lake", 6.0, 1.0, 2.0, 3.0, "2024-04-02 10:00:00"),
@@ -121,3 +124,55 @@ def test_compacting_twice_changes_only_the_number_of_copies(spark):
     again = compact(once.drop("copies"))
     assert again.where("copies != 1").count() == 0
     assert again.drop("copies").exceptAll(once.drop("copies")).count() == 0
+
+
+def _break_in_last_task(metrics):
+    """The same rows, but the last of three tasks fails once it has handed over its rows."""
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        yield from batches
+        if TaskContext.get().partitionId() == 2:
+            raise OSError("disk full")
+
+    return metrics.repartition(3, "window").mapInArrow(run, metrics.schema)
+
+
+def test_a_write_that_breaks_off_leaves_the_old_version(spark, scratch):
+    from waterline.operators.metrics import chemistry_metrics
+
+    root = os.path.join(scratch, "versions")
+    metrics = chemistry_metrics(samples(spark, ROWS))
+    write_version(metrics.where("WATERBODY_TYPE = 'Lake'"), root, "001")
+    before = read_versions(spark, root)
+    rows = sorted(before.collect())
+    for version in ("001", "002"):
+        with pytest.raises(Exception, match="disk full"):
+            write_version(_break_in_last_task(metrics), root, version)
+        assert [r.version_id for r in list_versions(spark, root).collect()] == ["001"]
+        assert sorted(read_versions(spark, root).collect()) == rows and len(rows) == 2
+    assert replaced_writes(spark, root) == []
+    write_version(metrics.where("WATERBODY_TYPE = 'Stream'"), root, "001")
+    assert [r.WATERBODY_TYPE for r in read_versions(spark, root).collect()] == ["Stream"]
+    assert sorted(before.collect()) == rows, "a reader that started earlier keeps its version"
+    assert len(replaced_writes(spark, root)) == 1
+
+
+def test_runs_that_commit_at_once_keep_both_changes(spark, scratch):
+    mine, other = CommitLog(spark, scratch), CommitLog(spark, scratch)
+    tries = []
+
+    def change(state):
+        if not tries:
+            other.commit(lambda s: {**s, "b": 2})
+        tries.append(dict(state))
+        return {**state, "a": 1}
+
+    assert mine.latest() == {}
+    assert mine.commit(change) == {"a": 1, "b": 2} == other.latest()
+    assert tries == [{}, {"b": 2}]
+    for i in range(6):
+        mine.commit(lambda s: {**s, "n": i})
+    assert other.latest() == {"a": 1, "b": 2, "n": 5}
+    assert len([name for name in os.listdir(scratch) if name.endswith(".json")]) == 4

@@ -97,6 +97,12 @@ def site_sums(
     return clean.groupBy(hour, F.col(key), "SITE_ID").agg(*(c.alias(name) for name, c in sums.items()))
 
 
+def add_site_sums(sums: DataFrame, key: str = GROUP_KEY) -> DataFrame:
+    """One row per window, key value and site again, where ``sums`` holds those of several parts of the data."""
+    by = ["window", key, "SITE_ID"]
+    return sums.groupBy(*by).agg(*(F.sum(c).cast(kind).alias(c) for c, kind in sums.dtypes if c not in by))
+
+
 def combine_sites(sums: DataFrame, key: str = GROUP_KEY) -> DataFrame:
     """The measures of ``chemistry_metrics`` with exact ``unique_sites``, from the rows of ``site_sums``."""
     names = [c for c in sums.columns if c not in ("window", key, "SITE_ID")]

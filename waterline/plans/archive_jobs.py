@@ -384,7 +384,7 @@ VERSION_READ_SQL = _quarter_sql("002", "2024-07-01 00:00:00", "2024-09-30 23:59:
 VERSION_CATALOG_SQL = "SELECT version_id FROM (VALUES ('001'), ('002'), ('003')) v(version_id)"
 
 
-def decoded_sql(extra: str = "") -> str:
+def decoded_sql(extra: str = "", messages: str = "envelopes") -> str:
     """Records decoded from ``envelopes``: arrays of objects, or a bare object as one record."""
     def text(field: str) -> str:
         v = f"json_extract_string(rec, '$.{field}')"
@@ -407,7 +407,7 @@ def decoded_sql(extra: str = "") -> str:
         f"CASE WHEN {batch} = floor({batch}) THEN TRY_CAST({batch} AS INTEGER) END AS batch_id",
     ])
     return f"""(WITH msgs AS (
-  SELECT "partition", "offset", "timestamp", decode(value) AS txt FROM envelopes
+  SELECT "partition", "offset", "timestamp", decode(value) AS txt FROM {messages}
 ), parsed AS (
   SELECT "partition", "offset", "timestamp",
     CASE WHEN NOT coalesce(json_valid(txt), false) THEN NULL
