@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterline.functions.cleaning import nan_to_null
-from waterline.operators.joins import broadcast_derived, broadcast_if_small, spread
+from waterline.operators.joins import broadcast_derived, broadcast_if_small, fits_broadcast, join_split, spread
 from waterline.schemas import GEO_COLUMNS
 
 SITE_PROGRAM = "SITE_PROGRAM_ID"
@@ -26,10 +26,20 @@ def site_attributes(sites: DataFrame, columns: list[str] | None = None) -> DataF
     return sites
 
 
-def with_sites(samples: DataFrame, sites: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Attach site attributes to every sample (left join on ``SITE_ID``)."""
+def with_sites(
+    samples: DataFrame, sites: DataFrame, columns: list[str] | None = None, hot_sites: list[str] | None = None
+) -> DataFrame:
+    """Attach site attributes to every sample (left join on ``SITE_ID``).
+
+    Where the sites are too many to broadcast, the samples of each of ``hot_sites`` are
+    spread over all shuffle partitions.  This is for streams; in batch jobs adaptive execution splits skewed sites.
+    """
     dim = site_attributes(sites, columns)
-    joined = samples.join(broadcast_if_small(dim), on="SITE_ID", how="left")
+    if hot_sites and not fits_broadcast(dim):
+        parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = join_split(samples, dim, "SITE_ID", hot_sites, parts)
+    else:
+        joined = samples.join(broadcast_if_small(dim), on="SITE_ID", how="left")
     return joined.select(*samples.columns, *[c for c in dim.columns if c != "SITE_ID"])
 
 

@@ -60,6 +60,24 @@ def broadcast_derived(derived: DataFrame, source: DataFrame) -> DataFrame:
     return F.broadcast(derived) if fits_broadcast(source) else derived
 
 
+def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
+    """Values of ``key`` that more than ``share`` of all rows have; there are fewer than ``1 / share``."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNotNull())
+    return [row[0] for row in counts.where(F.col("n") > share * rows.count()).collect()]
+
+
+def join_split(rows: DataFrame, dim: DataFrame, key: str, hot: list, parts: int) -> DataFrame:
+    """Left join of ``rows`` with ``dim`` by shuffle, where the rows of each ``hot`` key go to many tasks.
+
+    Streams need it where adaptive execution, which splits skewed keys, does not run.  The
+    dimension's rows of the hot keys, and no others, are copied for each part.
+    """
+    part, is_hot = "_part", F.col(key).isin(hot)
+    spread_rows = rows.withColumn(part, F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(parts))).otherwise(0).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return spread_rows.join(dim.withColumn(part, F.explode(copies)), [key, part], "left").drop(part)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input over more tasks when its scan yields fewer partitions than cores.
 

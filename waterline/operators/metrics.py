@@ -79,6 +79,21 @@ def _measures(sums: dict[str, Column]) -> list[Column]:
     return [means[0], F.sqrt(var).alias("std_ph"), *means[1:], sums["rows"].cast("long").alias("sample_count")]
 
 
+def mergeable_sums() -> dict[str, Column]:
+    """Sums over samples that are enough for all measures but the site count, by name."""
+    return _sums(F.lit(1))
+
+
+def added_up() -> dict[str, Column]:
+    """The sums of a whole from the stored ``mergeable_sums`` of its parts."""
+    return {name: F.sum(name) for name in mergeable_sums()}
+
+
+def measures_of(sums: dict[str, Column]) -> list[Column]:
+    """Means, standard deviation and sample count from sums."""
+    return _measures(sums)
+
+
 def _in_windows(df: DataFrame, time_col: str, window: str) -> tuple[DataFrame, Column]:
     clean = clean_chemistry(df, CHEMISTRY_COLUMNS).where(F.col(time_col).isNotNull())
     return clean, F.window(F.col(time_col), window).alias("window")

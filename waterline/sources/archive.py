@@ -64,6 +64,33 @@ def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
     with_ingest_month(conform(df)).write.mode(mode).partitionBy(ARCHIVE_PARTITION).parquet(path)
 
 
+def write_clustered(df: DataFrame, path: str, blocks: int) -> None:
+    """Write samples by ingestion month and, inside a month, in files by ingestion time.
+
+    There are about ``blocks`` files.  Each covers a stretch of time, so the
+    reader of a few days skips the others.  A moment with very many rows, as a bulk
+    load has, is spread over several files.  Samples without a time get a folder of their own.
+    """
+    names = MEASUREMENT_SCHEMA.names
+    placed = with_ingest_month(conform(df)).repartitionByRange(blocks, EVENT_TIME, F.xxhash64(*names))
+    placed.sortWithinPartitions(EVENT_TIME).write.partitionBy(ARCHIVE_PARTITION).parquet(path)
+
+
+def reading_cost(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that reading each ingestion day of a stored archive costs: (ingestion_day, samples, month_samples, scanned).
+
+    ``scanned`` counts the rows of all files whose span of time touches the day.
+    """
+    rows = read_archive_partitioned(spark, path).where(F.col(EVENT_TIME).isNotNull())
+    day = utc_date(F.col(EVENT_TIME))
+    by_file = rows.groupBy(ARCHIVE_PARTITION, F.input_file_name().alias("file"), day.alias("day")).agg(F.count("*").alias("n"))
+    files = by_file.groupBy(ARCHIVE_PARTITION, "file").agg(F.min("day").alias("first"), F.max("day").alias("last"), F.sum("n").alias("rows"))
+    scanned = files.select(F.explode(F.sequence("first", "last")).alias("day"), "rows").groupBy("day").agg(F.sum("rows").alias("scanned"))
+    months = files.groupBy(ARCHIVE_PARTITION).agg(F.sum("rows").alias("month_samples"))
+    days = by_file.groupBy(ARCHIVE_PARTITION, "day").agg(F.sum("n").alias("samples"))
+    return days.join(months, ARCHIVE_PARTITION).join(scanned, "day").select(F.col("day").alias("ingestion_day"), "samples", "month_samples", "scanned")
+
+
 def conform(df: DataFrame) -> DataFrame:
     """Select and cast a frame to the canonical columns; absent columns become null."""
     present = {c.lower(): c for c in df.columns}
