@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -87,3 +88,16 @@ def test_encode_then_decode_is_identity(spark, tmp_path_factory, rows):
     expected = spark.createDataFrame([clean(r) for r in rows], MEASUREMENT_SCHEMA)
     assert decoded.exceptAll(expected).count() == 0
     assert expected.exceptAll(decoded).count() == 0
+
+
+@pytest.mark.parametrize("text, sites", [
+    ('[{"SITE_ID":"a"},{"SITE_ID":"b"}]', ["a", "b"]), ('\n{"SITE_ID":"a"} ', ["a"]), ("[]", []), ("{}", [None]),
+    ('[1,{"SITE_ID":"a"},null,"x"]', ["a"]), ('["{\\"SITE_ID\\":\\"x\\"}",{"SITE_ID":"{q}"}]', ["{q}"]), ('{"SITE_ID":20000083.0}', ["20000083.0"]),
+    ('"{\\"SITE_ID\\":\\"x\\"}"', None), ('"[1]"', None), ('[{"SITE_ID":"a"}', None), ('[{"SITE_ID":"a"}] x', None), ("[],[]", None),
+    ('{"SITE_ID":"a"},{"SITE_ID":"b"}', None), ("null", None), ("", None), (None, None),
+])
+def test_only_arrays_and_objects_are_parsed(spark, text, sites):
+    """Messages made up for the test, with the sites of their records, or None where they are no array or object."""
+    message = spark.createDataFrame([(0, 1, None if text is None else text.encode())], "partition int, offset long, value binary")
+    assert envelopes.unparseable(message).count() == (sites is None)
+    assert [r.SITE_ID for r in envelopes.decode(message).collect()] == (sites or [])

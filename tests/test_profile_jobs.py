@@ -48,3 +48,16 @@ def test_sketch_quartiles_stay_within_rank_tolerance(spark, scale):
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks, (wtype, column, q)
             assert min(abs(r - p * n) for r in ranks) <= slack, (wtype, column, p)
+
+
+def test_report_holds_the_values_of_every_section(spark):
+    folder = tables("sf0.001")
+    report = {(r.section, r.subject, r.metric): r.value for r in jobs.profiling_report(spark, folder).collect()}
+    assert {key[0] for key in report} == {
+        "table_shapes", "missing_values", "cardinalities", "samples_per_year", "annual_ph", "elevation_histogram",
+        "chemistry_histograms", "correlation_matrix", "box_statistics",
+    }
+    for row in jobs.annual_ph(spark, folder).collect():
+        assert report["annual_ph", str(row.year), "avg_ph"] == pytest.approx(row.avg_ph)
+    sites, programs = jobs.cardinalities(spark, folder).first()
+    assert report["cardinalities", "measurements", "distinct_sites"] == sites

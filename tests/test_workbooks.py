@@ -234,3 +234,60 @@ def test_unreadable_files_are_found_by_their_content(spark):
     assert {name: fault(content) for name, (content, _) in files.items()} == {name: why for name, (_, why) in files.items()}
     listing = spark.createDataFrame([(name, content) for name, (content, _) in files.items()], "path string, content binary")
     assert {r.path: r.reason for r in unreadable(listing).collect()} == {n: why for n, (_, why) in files.items() if why}
+
+
+def _changed(content, name, change):
+    """The workbook with one part changed, or removed where ``change`` gives None."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for part in old.namelist():
+            data = change(old.read(part)) if part == name else old.read(part)
+            if data is not None:
+                new.writestr(part, data)
+    return out.getvalue()
+
+
+def test_cells_without_references_keep_their_places():
+    import re
+
+    content = make_workbook({1: {"A": 1, "B": 2}, 2: {"A": 3}, 3: {"A": 4, "B": 5}}, [])
+    bare = _changed(content, "xl/worksheets/sheet1.xml", lambda xml: re.sub(rb' r="[A-Z]*[0-9]+"', b"", xml))
+    assert [c[:2] for c in workbook_cells(bare)] == [c[:2] for c in workbook_cells(content)] == [(1, 1), (1, 2), (2, 1), (3, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("damage", [lambda xml: xml[:60], lambda xml: b"<sst/>", lambda xml: None])
+def test_a_workbook_with_damaged_texts_leaves_the_others_alone(spark, damage):
+    good = make_workbook(ROWS, SHARED)
+    rows = [("good", good), ("bad", _changed(good, "xl/sharedStrings.xml", damage)), ("none", b"")]
+    cells = read_cells(spark.createDataFrame(rows, "path string, content binary"))
+    assert {r.path for r in cells.collect()} == {"good"}
+
+
+def test_backfill_keeps_all_columns_of_the_workbooks(spark):
+    from tests.conftest import tables
+    from waterline.plans import ingest_jobs
+    from waterline.schemas import MEASUREMENT_COLUMNS
+
+    folder = tables("sf0.001")
+    cells = ingest_jobs.workbook_ingest(spark, folder).where("path LIKE '%/ltm/%'")
+    headers = {r.text.upper().replace(" ", "_") for r in cells.where("row = 1").collect()}
+    loaded = ingest_jobs.workbook_backfill(spark, folder)
+    assert loaded.columns[:12] == MEASUREMENT_COLUMNS
+    assert {c.upper() for c in loaded.columns} == headers | {c.upper() for c in MEASUREMENT_COLUMNS}
+    assert loaded.count() == cells.where("row > 1").select("path", "row").distinct().count()
+    assert [tuple(r) for r in loaded.select("batch_id").distinct().collect()] == [(1,)]
+
+
+def test_catalogue_jobs_load_what_the_workbooks_hold(spark):
+    from tests.conftest import tables
+    from waterline.plans import ingest_jobs
+
+    folder = tables("sf0.001")
+    cells = ingest_jobs.workbook_ingest(spark, folder)
+    report = {r.table_name: (r.row_count, r.column_count) for r in ingest_jobs.dimension_load(spark, folder).collect()}
+    for name, part, job in (("site_info", "/sites/", ingest_jobs.site_catalog_load), ("methods", "/methods/", ingest_jobs.methods_catalog_load)):
+        own = cells.where(F.col("path").contains(part))
+        rows = own.where("row > 1").select("path", "row").distinct().count()
+        loaded = job(spark, folder)
+        assert report[name] == (rows, len(loaded.columns)) and loaded.count() == rows
+        assert not any(" " in c or "." in c for c in loaded.columns)

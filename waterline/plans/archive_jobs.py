@@ -8,6 +8,8 @@ cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +26,8 @@ from waterline.sources import envelopes
 from waterline.sources.archive import ARCHIVE_PARTITION, archive_has_data, combine, compact, read_archive, with_ingest_month
 from waterline.sources.dimensions import read_methods, read_sites
 
+log = logging.getLogger(__name__)
+
 # Quarter used by the range examples: April to June 2024, up to 23:30 on its last day.
 Q2_START = "2024-04-01 00:00:00"
 Q2_END = "2024-06-30 23:30:00"
@@ -209,15 +213,19 @@ def stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparseable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that are not a JSON array or object, by partition and offset."""
+    """Messages that are not a JSON array or object, by partition and offset; their number goes to the log."""
     use_utc(spark)
-    return envelopes.unparseable(envelopes.read_envelope_table(spark, table_path(tables_dir, "envelopes")))
+    found = envelopes.unparseable(envelopes.read_envelope_table(spark, table_path(tables_dir, "envelopes")))
+    log.info("%d unparseable messages", found.count())
+    return found
 
 
 def parse_sample_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampling-date text of every streamed record and its parsed timestamp."""
+    """Sampling-date text of every streamed record and its parsed timestamp; the log tells how many are no dates."""
     use_utc(spark)
-    return envelopes.sample_dates(envelopes.read_envelope_table(spark, table_path(tables_dir, "envelopes")))
+    dates = envelopes.sample_dates(envelopes.read_envelope_table(spark, table_path(tables_dir, "envelopes")))
+    log.info("%d unparseable dates", envelopes.unparseable_dates(dates).first()[0])
+    return dates
 
 
 def clean_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,8 +446,7 @@ WHERE NOT coalesce(json_valid(decode(value)), false)
 PARSE_SAMPLE_DATES_SQL = f"""SELECT "partition", "offset", record_index::INTEGER AS record_index,
   date_text, DATE_SMP
 FROM {decoded_sql(extra='"partition", "offset", record_index, '
-                          "CASE WHEN json_extract_string(rec, '$.DATE_SMP') = 'NaN' THEN NULL "
-                          "ELSE json_extract_string(rec, '$.DATE_SMP') END AS date_text, ")} d"""
+                          "json_extract_string(rec, '$.DATE_SMP') AS date_text, ")} d"""
 
 ARCHIVE_COMBINE_SQL = f"{ARCHIVE_COLUMNS_SQL}\nUNION ALL\nSELECT * FROM {DECODED_SQL} d"
 

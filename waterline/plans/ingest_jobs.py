@@ -20,7 +20,7 @@ from waterline.operators.batching import backfill_stamp
 from waterline.plans.publish_jobs import verification_report
 from waterline.schemas import MEASUREMENT_SCHEMA
 from waterline.session import new_run_dir, table_path, use_utc
-from waterline.sources.archive import read_archive, write_archive
+from waterline.sources.archive import ARCHIVE_PARTITION, with_ingest_month
 from waterline.sources.workbooks import read_cells, unreadable
 
 LOAD_TIME = "2025-01-01 00:00:00"
@@ -142,12 +142,15 @@ def conform_samples(table: DataFrame, keep_others: bool = False) -> DataFrame:
 
 
 def workbook_backfill(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
-    """Sample exports loaded into the archive as one bulk load (batch 1, one ingestion time)."""
-    out = new_run_dir(spark, "backfill")
+    """Sample exports loaded into the archive as one bulk load (batch 1, one ingestion time).
+
+    All their columns are stored, after the twelve that every archive has.
+    """
+    path = f"{new_run_dir(spark, 'backfill')}/raw/backfill"
     table = wb.assemble_table(_cells(spark, tables_dir, "/ltm/"), clean_fact_header)
-    stamped = backfill_stamp(conform_samples(table), datetime.fromisoformat(load_time))
-    write_archive(stamped, f"{out}/raw/backfill", mode="overwrite")
-    return read_archive(spark, f"{out}/raw/backfill")
+    stamped = backfill_stamp(conform_samples(table, keep_others=True), datetime.fromisoformat(load_time))
+    with_ingest_month(stamped).write.partitionBy(ARCHIVE_PARTITION).parquet(path)
+    return spark.read.schema(stamped.schema).parquet(path).select(*(f"`{name}`" for name in stamped.columns))
 
 
 def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,15 +58,31 @@ def message_text(value: Column) -> Column:
 def parse_records(value: Column) -> Column:
     """Array of text records, or null when the value is not one complete JSON array or object.
 
-    Elements are parsed one by one: one that is not an object becomes null and
-    leaves its neighbours alone.  The value is read as the first of two array
-    elements, which only works if nothing follows it.
+    Nearly all messages are arrays of records and parse in one step.  The others
+    are read element by element: one that is not an object becomes null and leaves
+    its neighbours alone.  A value is read as the first of two array elements, which
+    only works if nothing follows it.
     """
+    text = message_text(value)
+    kind = F.substring(F.regexp_replace(text, r"^\s+", ""), 1, 1)
+    array = F.when(kind == "[", text).when(kind == "{", F.concat(F.lit("["), text, F.lit("]")))
+    read = F.from_json(F.concat(F.lit("["), array, F.lit(",[]]")), T.ArrayType(RECORDS_TYPE), _JSON_OPTIONS)
+    records = F.get(read, F.lit(0))
+    whole = (F.size(read) == 2) & (F.size(F.get(read, F.lit(1))) == 0) & ~F.exists(records, lambda r: r.isNull())
+    found = F.when(whole, records).otherwise(_parse_elements(array))
+    return F.when((kind == "[") | (F.size(found) == 1), found)
+
+
+def _parse_elements(array: Column) -> Column:
     texts = "array<string>"
-    read = F.from_json(F.concat(F.lit("["), message_text(value), F.lit(',"end"]')), texts, _JSON_OPTIONS)
-    whole = F.when((F.size(read) == 2) & (F.get(read, F.lit(1)) == "end"), F.get(read, F.lit(0)))
-    elements = F.when(whole.startswith("["), F.from_json(whole, texts, _JSON_OPTIONS)).when(whole.startswith("{"), F.array(whole))
-    return F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, _RECORD_TEXT, _JSON_OPTIONS)))
+    read = F.from_json(F.concat(F.lit("["), array, F.lit(',"end"]')), texts, _JSON_OPTIONS)
+    whole = F.when((F.size(read) == 2) & (F.get(read, F.lit(1)) == "end"), array)
+    # Texts lose their quotes when read.  A mark before their first brace tells them from objects.
+    marked = F.from_json(F.regexp_replace(whole, r'(?<!\\)"(\s*\{)', '"-$1'), texts, _JSON_OPTIONS)
+    return F.transform(
+        F.from_json(whole, texts, _JSON_OPTIONS),
+        lambda e, i: F.when(F.get(marked, i).startswith("{"), F.from_json(e, _RECORD_TEXT, _JSON_OPTIONS)),
+    )
 
 
 def _whole_int(text: Column) -> Column:
@@ -97,7 +113,8 @@ def typed_record(rec: Column) -> list[Column]:
 def explode_records(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: the kept columns, ``record_index`` and the text record ``rec``."""
     parsed = spread(df).select(*keep, parse_records(F.col(value_col)).alias("_records"))
-    exploded = parsed.select(*keep, F.posexplode("_records").alias("record_index", "rec"))
+    # The outer form keeps Spark from filtering by the parsed arrays first, which would parse each message again.
+    exploded = parsed.select(*keep, F.posexplode_outer("_records").alias("record_index", "rec"))
     return exploded.where(F.col("rec").isNotNull())
 
 
@@ -115,7 +132,7 @@ def unparseable(df: DataFrame, value_col: str = "value") -> DataFrame:
 def sample_dates(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Sampling-date text of every record and its parsed timestamp (null when not a date)."""
     records = explode_records(df, value_col, keep=("partition", "offset"))
-    date_text = nan_text_to_null(F.col("rec.DATE_SMP"))
+    date_text = F.col("rec.DATE_SMP")
     return records.select(
         "partition",
         "offset",

@@ -9,6 +9,7 @@ tables all happen afterwards in Spark.
 from __future__ import annotations
 
 import io
+import logging
 import math
 import re
 import sys
@@ -145,12 +146,15 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, int, str, str, float |
     with z.open(_first_sheet_path(z)) as sheet:
         row_no = 0
         col_no = 0
-        for _, elem in ET.iterparse(sheet, events=("end",)):
+        for event, elem in ET.iterparse(sheet, events=("start", "end")):
             tag = elem.tag
             if tag == f"{_MAIN}row":
-                elem.clear()
+                if event == "start":  # rows and cells without a reference follow the one before
+                    row_no, col_no = int(elem.get("r", row_no + 1)), 0
+                else:
+                    elem.clear()
                 continue
-            if tag != f"{_MAIN}c":
+            if tag != f"{_MAIN}c" or event == "start":
                 continue
             ref = elem.get("r")
             match = _REF.match(ref) if ref else None
@@ -193,13 +197,25 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, int, str, str, float |
 CELLS_AT_ONCE = 50_000
 
 
+# What damaged workbooks raise.
+FAULTS = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, RuntimeError, ValueError, LookupError, AttributeError, TypeError,
+)
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in CELL_SCHEMA.fields]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            cells = ((path, *cell) for cell in workbook_cells(bytes(content)))
-            while part := list(islice(cells, CELLS_AT_ONCE)):
-                yield pd.DataFrame(part, columns=columns)
+            parts = []
+            try:
+                cells = ((path, *cell) for cell in workbook_cells(bytes(content)))
+                while part := list(islice(cells, CELLS_AT_ONCE)):
+                    parts.append(pd.DataFrame(part, columns=columns))
+            except FAULTS as error:
+                logging.getLogger("waterline.sources.workbooks").warning("%s is left out: %r", path, error)
+            else:
+                yield from parts
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -213,7 +229,11 @@ def _spread(files: DataFrame) -> DataFrame:
 
 
 def read_cells(files: DataFrame) -> DataFrame:
-    """Cells of every file in a binary-file listing (``path``, ``content``)."""
+    """Cells of every file in a binary-file listing (``path``, ``content``).
+
+    A file that cannot be decoded to its end gives no cells and leaves the others alone;
+    the log of the task names it.
+    """
     return _spread(files).mapInPandas(_decode_batches, CELL_SCHEMA)
 
 

@@ -22,7 +22,7 @@ PLACE = ["partition", "offset", "record_index"]
 
 def _placed_samples(messages: DataFrame) -> DataFrame:
     records = messages.select(
-        "partition", "offset", F.posexplode(envelopes.parse_records(F.col("value"))).alias("record_index", "rec")
+        "partition", "offset", F.posexplode_outer(envelopes.parse_records(F.col("value"))).alias("record_index", "rec")
     )
     return records.where("rec is not null").select(*PLACE, *envelopes.typed_record(F.col("rec")))
 
