@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from waterline.llm.text import pieces, utf8
 from waterline.session import table_path
 
-# Sample text per language: about so many documents, so many characters of each, so many in all.
+# Sample text per language: about so many documents, a passage of so many characters from anywhere in each, so many in all.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_PART = 1_000
 SAMPLE_CHARS = 30_000
@@ -155,15 +155,19 @@ def spelling_bits(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.n
 
 
 def learn_samples(docs: DataFrame) -> tuple[tuple[str, str], ...]:
-    """(language, text) pairs: a bounded sample of the documents (doc_id, text, lang) that have a language."""
+    """(language, text) pairs: a bounded sample of the documents (doc_id, text, lang) that have a language.
+
+    Passages start anywhere in a text, as documents often share their first lines.
+    """
     known = docs.filter("lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return ()
     share = F.create_map(*(F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, SAMPLE_DOCUMENTS / n)))
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.length("text") - SAMPLE_PART + 1, F.lit(1)))
     parts = known.filter(ticket < F.element_at(share, F.col("lang")) * 1_000_000).select(
-        "lang", ticket.alias("ticket"), F.substring("text", 1, SAMPLE_PART).alias("part")
+        "lang", ticket.alias("ticket"), F.substring("text", start.cast("int"), F.lit(SAMPLE_PART)).alias("part")
     ).collect()
     texts: dict[str, str] = {}
     for row in sorted(parts):
