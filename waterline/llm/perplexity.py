@@ -1,222 +1,239 @@
 """Quality rules: text statistics and language-specific bands of n-gram perplexity.
 
-Characters are mapped to 32 symbols.  Spark counts all 4-symbol sequences of
-every language over the whole corpus; a modified Kneser-Ney model of each
-language is built from these counts and stored as sorted arrays of n-gram keys
-with their values.  The alphabet bounds a language's model to 32^4 entries
-whatever the size of the corpus.
+Spark counts all runs of five characters of every language over the whole
+corpus and turns the counts into a modified Kneser-Ney model: a table that grows
+with the corpus, with a row for each different run.  Each run is rated by
+what the rest of the corpus says, as if this one occurrence were not there.
+Otherwise a text of random letters would confirm itself.
+
+Frequent runs are looked up inside the tasks, in sorted arrays of 64-bit keys;
+all others by a join with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from waterline.llm.statistics import counts
+from waterline.llm.statistics import STARTS_CODE_POINT, counts
 from waterline.llm.storage import stored
 from waterline.llm.text import pieces, utf8
 from waterline.session import table_path
 
-ORDER = 4
-BITS = 5
+ORDER = 5
+# Bits of a character in a key.  Characters up to U+0FFF are all told apart; later ones share their lowest bits.
+BITS = 12
+# Runs that make up more than one in so many are looked up inside the tasks; there can't be more of them.
+FREQUENT = 1 << 22
+# A task merges its counts whenever it holds this many.
+MERGED = 1 << 22
 # Bands reach this many interquartile ranges beyond the quartiles of a language's documents.
-BAND_WIDTH = 1.5
-# Short texts scatter more: the band widens by this over the square root of the text's length.
-SCATTER = 2.0
+BAND_WIDTH = 1.75
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-# Sequences are gathered up to this many before they are counted.
-GATHERED = 1 << 22
-
-
-def _symbol_table() -> np.ndarray:
-    """a to z, capital, white space, digit, sentence mark, other ASCII, beyond ASCII."""
-    table = np.full(256, 30, dtype=np.int32)
-    table[97:123] = np.arange(26)
-    table[65:91] = 26
-    table[[9, 10, 11, 12, 13, 32]] = 27
-    table[48:58] = 28
-    table[[ord(c) for c in ".,;:?'-"]] = 29
-    table[128:] = 31
+
+
+def _symbols() -> np.ndarray:
+    """Characters as the model sees them: any white space is a space and any digit a 0."""
+    table = np.arange(1 << BITS, dtype=np.int64)
+    table[9:14] = 32
+    table[48:58] = 48
     return table
 
 
-SYMBOLS = _symbol_table()
+SYMBOLS = _symbols()
 
 
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all ORDER-symbol sequences, text after text, and where each text's begin."""
+def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all runs of ORDER characters, text after text, and where each text's begin."""
     data, at = utf8(texts)
-    symbols = SYMBOLS[data]
+    start = np.flatnonzero(STARTS_CODE_POINT[data])
+    last = np.append(start[1:], len(data))[: len(start)] - 1
+    # The last two bytes of a longer character hold its lowest 12 bits, 6 in each.
+    low = data[last].astype(np.int64)
+    symbols = SYMBOLS[np.where(last > start, (data[last - 1].astype(np.int64) & 63) << 6 | low & 63, low)]
+    at = np.searchsorted(start, at)
     n = max(0, len(symbols) - ORDER + 1)
-    keys = np.zeros(n, np.int32)
+    keys = np.zeros(n, np.int64)
     for i in range(ORDER):
         keys = (keys << BITS) | symbols[i : i + n]
     size = np.maximum(np.diff(at) - ORDER + 1, 0)
     first = np.concatenate([[0], np.cumsum(size)])
-    if len(size) and first[-1] != n:  # leave out sequences that reach into the next text
+    if len(size) and first[-1] != n:  # leave out runs that reach into the next text
         keys = keys[np.arange(first[-1]) + np.repeat(at[:-1] - first[:-1], size)]
     return keys, first
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[str, np.ndarray] = {}
-    waiting: dict[str, list[np.ndarray]] = {}
-
-    def add(lang: str) -> None:
-        found = np.bincount(np.concatenate(waiting.pop(lang)), minlength=1 << (ORDER * BITS))
-        total[lang] = total[lang] + found if lang in total else found
-
-    for batch in pieces(batches, "text"):
-        keys, first = _sequences(batch.column("text"))
-        langs = batch.column("lang").to_pylist()
-        for i, lang in enumerate(langs):
-            if first[i + 1] > first[i]:
-                waiting.setdefault(lang, []).append(keys[first[i] : first[i + 1]])
-        for lang in [k for k, v in waiting.items() if len(v) > 5000 or sum(map(len, v)) > GATHERED]:
-            add(lang)
-    for lang in list(waiting):
-        add(lang)
-    for lang, found in total.items():
-        seen = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(found[seen])], ["lang", "key", "n"]
-        )
+def _by_language(batch: pa.RecordBatch, first: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    """The languages of a batch, each with the places of its texts' runs."""
+    langs = np.array(batch.column("lang").to_pylist(), dtype=object)
+    owner = np.repeat(np.arange(len(langs)), np.diff(first))
+    for lang in sorted(set(langs)):
+        yield lang, np.flatnonzero((langs == lang)[owner])
 
 
-@dataclass
-class Level:
-    """One n-gram length: discounted shares of seen n-grams and the weight of the shorter ones after each context."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
-    keys: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
+    def merged(lang: str) -> tuple[np.ndarray, np.ndarray]:
+        parts = found.pop(lang)
+        keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        return keys, np.bincount(which, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
+    def rows(lang: str, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(keys), 1 << 16):
+            part = slice(i, i + (1 << 16))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys[part]), pa.string()), pa.array(keys[part]), pa.array(n[part])], ["lang", "key", "n"])
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], missing)
+    for batch in pieces(batches, "text"):
+        keys, first = sequences(batch.column("text"))
+        for lang, mine in _by_language(batch, first):
+            found.setdefault(lang, []).append(np.unique(keys[mine], return_counts=True))
+        if sum(len(k) for parts in found.values() for k, _ in parts) > MERGED:
+            for lang in list(found):
+                found[lang] = [merged(lang)]
+            if sum(len(parts[0][0]) for parts in found.values()) > MERGED // 2:
+                for lang in list(found):
+                    yield from rows(lang, *found.pop(lang)[0])
+    for lang in list(found):
+        yield from rows(lang, *merged(lang))
+
+
+def count_sequences(docs: DataFrame) -> DataFrame:
+    """(lang, key, n): how often each run of characters occurs in the texts of ``docs`` (lang, text)."""
+    return docs.select("lang", "text").mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+
+
+def _discounts(levels: list[DataFrame]) -> DataFrame:
+    """What modified Kneser-Ney takes from counts of 1, 2 and more: (lang, length, d1, d2, d3)."""
+    seen = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+    found = None
+    for length, level in enumerate(levels, 1):
+        part = level.groupBy("lang").agg(*seen).withColumn("length", F.lit(length))
+        found = part if found is None else found.unionByName(part)
+    once = lambda k: F.greatest(F.col(f"n{k}"), F.lit(1))
+    y = once(1) / (once(1) + 2 * once(2))
+    taken = [F.least(F.greatest(k - (k + 1) * y * once(k + 1) / once(k), F.lit(0.1)), F.lit(k - 0.1)).alias(f"d{k}") for k in (1, 2, 3)]
+    return found.select("lang", "length", *taken)
 
 
-def kneser_ney(keys: np.ndarray, n: np.ndarray) -> list[Level]:
-    """Modified Kneser-Ney model from the counts of the longest n-grams, shortest level first.
+def kneser_ney(counted: DataFrame) -> DataFrame:
+    """``counted`` (lang, key, n) with ``log_p``, the log probability of a run's last character after the others.
 
-    A shorter n-gram counts the different symbols seen in front of it.
+    A shorter run counts the different characters seen in front of it.
+    ``p`` is the probability by all counts and ``rest`` the one without one
+    occurrence of the run; a run seen once leaves a shorter one with one character less in front.
     """
-    levels = []
-    for length in range(ORDER, 0, -1):
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        once = [max(1, int((n == k).sum())) for k in (1, 2, 3, 4)]
-        y = once[0] / (once[0] + 2 * once[1])
-        discount = np.array([0, *(min(max(k - (k + 1) * y * once[k] / once[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))])
-        taken = discount[np.minimum(n, 3)]
-        contexts, where = np.unique(keys >> BITS, return_inverse=True)
-        total = np.bincount(where, n)
-        levels.append(Level(keys, (n - taken) / total[where], contexts, np.bincount(where, taken) / total))
-        keys, n = np.unique(keys & ((1 << (BITS * (length - 1))) - 1), return_counts=True)
-    return levels[::-1]
-
-
-def probability(levels: list[Level], keys: np.ndarray) -> np.ndarray:
-    """Probability of each sequence's last symbol after the ones before it."""
-    p = np.full(len(keys), 1 / (1 << BITS))
+    levels = [counted]
+    for length in range(ORDER - 1, 0, -1):
+        shorter = F.col("key").bitwiseAND((1 << (BITS * length)) - 1).alias("key")
+        levels.insert(0, levels[0].select("lang", shorter).groupBy("lang", "key").agg(F.count(F.lit(1)).alias("n")))
+    levels = [*(stored(level, "perplexity-level") for level in levels[:-1]), counted]
+    discounts = stored(_discounts(levels), "perplexity-discounts")
+    taken = lambda n: F.when(n <= 0, 0.0).when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))
+    n, total, spared = F.col("n"), F.col("total"), F.col("spared")
+    rated = None
     for length, level in enumerate(levels, 1):
-        tail = keys & ((1 << (BITS * length)) - 1)
-        p = _look_up(level.keys, level.shares, tail, 0.0) + _look_up(level.contexts, level.backoff, tail >> BITS, 1.0) * p
-    return p
-
-
-def learn_models(docs: DataFrame) -> dict[str, list[Level]]:
-    """A model per language from the n-grams of all of ``docs`` (lang, text)."""
-    found = docs.select("lang", "text").mapInArrow(_count, "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
-    lang = table.column("lang").combine_chunks()
-    return {
-        name: kneser_ney(part.column("key").to_numpy().astype(np.int64), part.column("n").to_numpy())
-        for name in sorted(pc.unique(lang).to_pylist())
-        for part in [table.filter(pc.equal(lang, name))]
-    }
-
-
-class Scorer:
-    """Log probabilities of a language's sequences, looked up once for each distinct one."""
-
-    def __init__(self, levels: list[Level]):
-        self._levels = levels
-        self._known = np.full(1 << (ORDER * BITS), np.nan, dtype=np.float32)
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        out = self._known[keys]
-        new = np.unique(keys[np.isnan(out)])
-        if len(new):
-            self._known[new] = np.log(probability(self._levels, new.astype(np.int64)))
-            out = self._known[keys]
-        return out
+        context = Window.partitionBy("lang", F.shiftright("key", BITS))
+        rows = (
+            level.join(discounts.filter(F.col("length") == length).drop("length"), "lang")
+            .withColumn("taken", taken(n)).withColumn("total", F.sum("n").over(context)).withColumn("spared", F.sum("taken").over(context))
+        )
+        if rated is None:
+            rows = rows.withColumns({"p_below": F.lit(1 / (1 << BITS)), "rest_below": F.lit(1 / (1 << BITS))})
+        else:
+            below = rated.select("lang", F.col("key").alias("tail"), F.col("p").alias("p_below"), F.col("rest").alias("rest_below"))
+            rows = rows.withColumn("tail", F.col("key").bitwiseAND((1 << (BITS * (length - 1))) - 1)).join(below, ["lang", "tail"])
+        lower = F.when(n > 1, F.col("p_below")).otherwise(F.col("rest_below"))
+        left = (n - 1 - taken(n - 1) + (spared - F.col("taken") + taken(n - 1)) * lower) / (total - 1)
+        rated = rows.select(
+            "lang", "key", "n", ((n - F.col("taken") + spared * F.col("p_below")) / total).alias("p"), F.when(total > 1, left).otherwise(lower).alias("rest")
+        )
+    return rated.select("lang", "key", "n", F.log("rest").alias("log_p"))
 
 
-def measure(docs: DataFrame, models: dict[str, list[Level]]) -> DataFrame:
+def measure(docs: DataFrame, model: DataFrame) -> DataFrame:
     """(doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity) of each whole text.
 
-    Texts shorter than one n-gram have no perplexity.
+    ``model`` must hold every run of the texts.  Texts shorter than one run
+    have no perplexity.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    total = model.agg(F.sum("n")).first()[0] or 0
+    frequent = model.filter(F.col("n") * FREQUENT > total).select("lang", "key", "log_p").sort("lang", "key").toArrow()
+    langs = frequent.column("lang").to_numpy()
+    keys, log_p = frequent.column("key").to_numpy(), frequent.column("log_p").to_numpy().astype(np.float32)
+    names, begin = np.unique(langs.astype(str), return_index=True)
+    end = np.append(begin[1:], len(keys))
+    shared = docs.sparkSession.sparkContext.broadcast({name: (keys[a:b], log_p[a:b]) for name, a, b in zip(names.tolist(), begin, end)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorers: dict[str, Scorer] = {}
         for batch in pieces(batches, "text"):
             _, found = counts(batch.column("text"))
-            keys, first = _sequences(batch.column("text"))
-            langs = np.array(batch.column("lang").to_pylist(), dtype=object)
+            keys, first = sequences(batch.column("text"))
+            value = np.full(len(keys), np.nan)
+            for lang, mine in _by_language(batch, first):
+                if lang in shared.value:
+                    known, log_p = shared.value[lang]
+                    wanted, which = np.unique(keys[mine], return_inverse=True)
+                    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                    value[mine] = np.where(known[place] == wanted, log_p[place], np.nan)[which]
+            rare = np.isnan(value)
             size = np.diff(first)
             owner = np.repeat(np.arange(len(size)), size)
-            loss = np.full(len(size), np.nan)
-            for lang in set(langs[size > 0]):
-                scorer = scorers.setdefault(lang, Scorer(shared.value[lang]))
-                mine = (langs == lang)[owner] if len(set(langs)) > 1 else slice(None)
-                total = np.bincount(owner[mine], scorer(keys[mine]), len(size))
-                here = (langs == lang) & (size > 0)
-                loss[here] = -total[here] / size[here]
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(size)))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *map(pa.array, found.values()), pa.array(loss, from_pandas=True)],
-                ["doc_id", "lang", *found, "log_perplexity"],
+                [
+                    batch.column("row"), batch.column("doc_id"), batch.column("lang"), *map(pa.array, found.values()), pa.array(size),
+                    pa.array(np.bincount(owner[~rare], value[~rare], len(size)).astype(np.float64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[rare])),
+                ],
+                ["row", "doc_id", "lang", *found, "runs", "log_p", "rare"],
             )
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, schema)
+    statistics = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    schema = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, lang string, {statistics}, runs long, log_p double, rare array<long>"
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "text")
+    found = stored(rows.mapInArrow(run, schema), "perplexity-texts")
+    others = (
+        found.select("row", "lang", F.explode("rare").alias("key"))
+        .join(model.filter(F.col("n") * FREQUENT <= total).select("lang", "key", F.col("log_p").alias("rare_log_p")), ["lang", "key"])
+        .groupBy("row").agg(F.sum("rare_log_p").alias("rare_log_p"))
+    )
+    loss = -F.try_divide(F.col("log_p") + F.coalesce("rare_log_p", F.lit(0.0)), "runs")
+    return found.drop("rare").join(others, "row", "left").withColumn("log_perplexity", loss).drop("row", "runs", "log_p", "rare_log_p")
 
 
 def judge(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
-    """The statistics of ``measure`` with base_failed, the band of the language (lower, upper) and kept.
+    """The statistics of ``measure`` with base_failed, deviation, the band of the language (lower, upper) and kept.
 
     A document fails with under MIN_WORDS words, with more than
     MAX_REPEATED_PERCENT of its words in repeated phrases, or with a perplexity
-    outside the band of its language.  The band follows the quartiles of the language's
-    documents that pass the first two rules.  A null language is one of its own.
+    outside the band of its language.  Its deviation is the distance from the language's
+    median, times the root of its length, as short texts scatter more.  The
+    band follows the quartiles of this among documents that pass the first two
+    rules.  A null language is one of its own.  Null and empty texts have
+    no words and fail; repeated rows are judged each.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.col("text").cast("string").alias("text"))
-    measured = stored(measure(docs, learn_models(docs)), "perplexity-measured").withColumn(
+    model = stored(kneser_ney(stored(count_sequences(docs), "perplexity-counts")), "perplexity-model")
+    measured = stored(measure(docs, model), "perplexity-measured").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     )
-    bands = (
-        measured.filter("not base_failed").groupBy("lang")
-        .agg(F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias("q"))
-        .select(
-            "lang",
-            (F.col("q")[0] - band_width * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
-            (F.col("q")[1] + band_width * (F.col("q")[1] - F.col("q")[0])).alias("upper"),
-        )
+    quantiles = lambda c, *at: F.percentile_approx(c, F.array(*map(F.lit, at)), 10_000).alias("q")
+    middle = measured.filter("not base_failed").groupBy("lang").agg(quantiles("log_perplexity", 0.5)).select("lang", F.col("q")[0].alias("middle"))
+    placed = measured.join(middle, "lang", "left").withColumn(
+        "deviation", (F.col("log_perplexity") - F.col("middle")) * F.sqrt(F.greatest("word_chars", F.lit(1)))
+    ).drop("middle")
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    bands = placed.filter("not base_failed").groupBy("lang").agg(quantiles("deviation", 0.25, 0.75)).select(
+        "lang", (q1 - band_width * (q3 - q1)).alias("lower"), (q3 + band_width * (q3 - q1)).alias("upper")
     )
-    scatter = SCATTER / F.sqrt(F.greatest("word_chars", F.lit(1)))
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("lower") - scatter, F.col("upper") + scatter), F.lit(True))
-    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & inside)
+    inside = F.coalesce(F.col("deviation").between(F.col("lower"), F.col("upper")), F.lit(True))
+    return placed.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & inside)
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
