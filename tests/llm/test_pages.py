@@ -42,6 +42,20 @@ def test_subjects_named_like_furniture_stay(spark):
     assert pages.main_text(page.replace("article>", "div>"), weights) == expected
 
 
+def test_attributes_with_odd_quotes_and_slashes(spark):
+    weights = pages.learn_weights(spark.read.parquet(f"{tables('sf0.01')}/pages.parquet"))
+    expected = "First words of the story, quite a few.\nThe middle of the story.\nIt doesn't end here.\nLast words of the story, also a few."
+    for middle in (
+        "<p title=don't>The middle of the story.</p><p>It doesn't end here.</p>",
+        """<p class="a"">The middle of the story.</p><p title='a > b'>It doesn't end here.</p>""",
+        '<div data-id="comments"><p>The middle of the story.</p></div><p id = >It doesn\'t end here.</p>',
+        "<p>The middle of the story.</p><div class=ad data-u=/x/>Buy this now</div><p>It doesn't end here.</p>",
+        "<p>The middle of the story.</p><svg width=1 /><div CLASS = 'ad'>Buy this now</div><p>It doesn't end here.</p>",
+    ):
+        page = f"<body><nav>Home</nav><article><p>First words of the story, quite a few.</p>{middle}<p>Last words of the story, also a few.</p></article></body>"
+        assert pages.main_text(page, weights) == expected
+
+
 def test_stored_pages_give_their_whole_article(spark):
     folder = tables("sf0.01")
     html = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
@@ -57,3 +71,5 @@ def test_odd_pages(spark):
     docs = spark.createDataFrame(rows, "page_id long, html string, text string")
     got = {r.page_id: r.text for r in pages.extract(docs, pages.learn_weights(docs)).collect()}
     assert got == {1: "", 2: "", None: "plain words only", 4: "cut off", 5: ""}
+    assert pages.extract(docs.limit(0), {}).collect() == []
+    assert [r.text for r in pages.extract(docs.union(docs).filter("page_id = 4"), {}).collect()] == ["cut off"] * 2

@@ -27,14 +27,18 @@ SAMPLE_PAGES = 500
 # No word speaks more for an article than this.
 MOST_PER_WORD = 3.0
 
+# A quote only encloses a value right after the equals sign; elsewhere it is a letter like any other.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+"""
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(?P<raw>script|style|template|noscript|svg|iframe|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"""|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z/][^>]*\Z""",
+    r"""|<svg(?=[\s/>])[^>]*/>"""
+    r"""|<(?P<raw>script|style|template|noscript|svg|iframe|textarea)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    rf"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[\s/]++|{ATTRIBUTE})*+)(?:>|\Z)"""
+    r"""|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-LABELLED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+ATTRIBUTES = re.compile(ATTRIBUTE)
+LABELS = frozenset(("class", "id", "role"))
 
 # Elements that begin a new block of text.
 BLOCKS = frozenset(
@@ -68,8 +72,10 @@ def _furniture(name: str, rest: str, article: bool) -> bool:
         return True
     if not rest or name in ("html", "body", "article", "main"):
         return False
-    for attribute, value in LABELLED.findall(rest):
-        if attribute.lower() == "id" and name in (PASSAGES if article else HEADINGS):
+    for attribute in ATTRIBUTES.findall(rest):
+        attribute, _, value = attribute.partition("=")
+        attribute = attribute.strip().lower()
+        if attribute not in LABELS or attribute == "id" and name in (PASSAGES if article else HEADINGS):
             continue
         for label in value.lower().split():
             words = set(re.findall(r"[a-z]+", label))
@@ -107,7 +113,8 @@ def scan(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         article |= name == "article"
         outside = furniture or _furniture(name, token["rest"], article) or (name == "header" and not article)
         yield f"<{name}>", "", article, outside
-        if name not in VOID and not token["rest"].endswith("/"):
+        # A slash at the end of an unquoted value belongs to the value.
+        if name not in VOID and not re.search(r"""(?:^|[\s"'])/$""", token["rest"][-2:]):
             open_elements.append((name, article, outside))
     if at < len(html):
         yield *open_elements[-1][:1], html[at:], *open_elements[-1][1:]
