@@ -48,6 +48,24 @@ def test_tells_similar_licences_apart(spark):
     assert [(g[0], g[1]) for g in got] == [(i, name) for i, (name, _) in enumerate(notices) if name]
 
 
+def test_short_phrasings_titles_and_dual_licences(spark):
+    texts = [
+        (["MIT"], "Licensed under the MIT license."), (["MIT"], "This project is licensed under the terms of the MIT license."),
+        (["Apache-2.0", "MIT"], "Licensed under the Apache License, Version 2.0 or the MIT License."),
+        (["Apache-2.0", "MIT"], "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+        (["GPL-3.0"], "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc."),
+        (["LGPL-3.0"], "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"), (["Apache-2.0"], "Apache License\n Version 2.0, January 2004"),
+        (["BSD"], licenses._BSD), ([], "Students of the MIT or the licence of the university"), ([], "under the terms of the agreement"),
+    ]
+    got = found(spark, [(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(texts)])
+    assert [(g[0], g[1]) for g in got] == [(i, name) for i, (names, _) in enumerate(texts) for name in names]
+
+
+def test_empty_table_and_repeated_rows(spark):
+    assert found(spark, [(1, "Released under the MIT License.")] * 2) == [(1, "MIT", 0, 5, 1.0)] * 2
+    assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_finds_every_notice_line_of_the_stored_documents(spark):
     docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet")
     lines = {

@@ -47,8 +47,24 @@ _BSD_CONDITIONS = (
     "the documentation and/or other materials provided with the distribution."
 )
 
-# Wording of common licence notices, by SPDX identifier.
+# Titles of the licences' full texts.
+_TITLES = (
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+)
+
+# Wording of common licence notices, by SPDX identifier; BSD is a notice that doesn't tell which variant it means.
 TEMPLATES = (
+    *_TITLES,
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
+    ("MIT", "or the MIT License"),
+    ("MIT", "or MIT License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -100,7 +116,7 @@ TEMPLATES = (
         )
         for version in ("1.0", "2.0")
     ),
-    ("BSD-3-Clause", _BSD),
+    ("BSD", _BSD),
     ("BSD-2-Clause", _BSD + _BSD_CONDITIONS),
     (
         "BSD-3-Clause",
