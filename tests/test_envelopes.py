@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from waterline.operators.batching import encode_batches, with_stored_order
 from waterline.sources import envelopes
@@ -101,3 +102,9 @@ def test_only_arrays_and_objects_are_parsed(spark, text, sites):
     message = spark.createDataFrame([(0, 1, None if text is None else text.encode())], "partition int, offset long, value binary")
     assert envelopes.unparseable(message).count() == (sites is None)
     assert [r.SITE_ID for r in envelopes.decode(message).collect()] == (sites or [])
+
+
+def test_a_message_is_parsed_once(spark, capsys):
+    messages(spark, [REC]).select(envelopes.parse_records(F.col("value"))).explain("extended")
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert plan.count("cast(value") == 1

@@ -97,6 +97,14 @@ def test_late_rows_are_those_the_append_metrics_miss(spark, scratch, files):
     assert emitted and emitted == {hour: left[hour] for hour in emitted}
 
 
+def test_on_time_records_hold_a_message_once_per_window(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _write_landing(spark, landing, [["10:10", "10:20", "10:30", "11:15"]])
+    messages = spark.readStream.schema(envelopes.ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+    monitor.await_all([monitor.start_enriched(on_time_records(messages), f"{scratch}/on_time", f"{scratch}/checkpoint")])
+    assert sorted(row.window.start.hour for row in spark.read.parquet(f"{scratch}/on_time").collect()) == [10, 11]
+
+
 def test_stream_equals_batch_on_stored_messages(spark, scratch):
     folder = tables("sf0.001")
     messages = envelopes.read_envelope_files_stream(spark, folder, pattern="envelopes.parquet")

@@ -2,7 +2,8 @@
 
 Which rows are too late depends on how the stream was cut into micro-batches,
 so Spark itself decides: a second query over the same messages, with the same
-watermark and windows, stores the place of every record it lets through.  The
+watermark and windows, stores the messages and windows whose records it lets
+through.  All records of a message in one window share their fate.  The
 records missing there are the late ones; the raw archive still holds them, so
 reprocessing recovers them.
 """
@@ -17,34 +18,28 @@ from waterline.operators.metrics import EXACT, chemistry_metrics
 from waterline.schemas import EVENT_TIME, GROUP_KEY, MEASUREMENT_COLUMNS
 from waterline.sources import envelopes
 
-PLACE = ["partition", "offset", "record_index"]
-
-
-def _placed_samples(messages: DataFrame) -> DataFrame:
-    records = messages.select(
-        "partition", "offset", F.posexplode_outer(envelopes.parse_records(F.col("value"))).alias("record_index", "rec")
-    )
-    return records.where("rec is not null").select(*PLACE, *envelopes.typed_record(F.col("rec")))
+PLACE = ("partition", "offset")
 
 
 def on_time_records(messages: DataFrame, delay: str = "1 hour", window: str = "1 hour") -> DataFrame:
-    """Place of every streamed record whose window was still open, to be written in append mode.
+    """Message and window of every streamed record whose window was still open, to be written in append mode.
 
-    Run it over the same micro-batches as the metrics.  Its state holds a record's place
-    until the record's window closes.
+    Run it over the same micro-batches as the metrics.  Its state holds one row per message
+    and window until the window closes.
     """
-    timed = _placed_samples(messages).select(*PLACE, EVENT_TIME).withWatermark(EVENT_TIME, delay)
+    timed = envelopes.decode(messages, keep=PLACE).select(*PLACE, EVENT_TIME).withWatermark(EVENT_TIME, delay)
     return timed.select(F.window(EVENT_TIME, window).alias("window"), *PLACE).dropDuplicates()
 
 
-def late_rows(messages: DataFrame, on_time: DataFrame) -> DataFrame:
+def late_rows(messages: DataFrame, on_time: DataFrame, window: str = "1 hour") -> DataFrame:
     """Samples of the stored ``messages`` that the stream found too late, given what ``on_time_records`` wrote.
 
     Samples without an event time belong to no window and are not listed.  A message that
     is stored twice counts as on time if either copy was.
     """
-    dated = _placed_samples(messages).where(F.col(EVENT_TIME).isNotNull())
-    return dated.join(on_time.select(*PLACE), PLACE, "left_anti").select("partition", "offset", *MEASUREMENT_COLUMNS)
+    dated = envelopes.decode(messages, keep=PLACE).where(F.col(EVENT_TIME).isNotNull())
+    placed = dated.withColumn("window", F.window(EVENT_TIME, window))
+    return placed.join(on_time, ["window", *PLACE], "left_anti").select(*PLACE, *MEASUREMENT_COLUMNS)
 
 
 def recovered_windows(archived: DataFrame, emitted: DataFrame, watermark: str) -> DataFrame:
