@@ -44,3 +44,19 @@ def test_a_failed_send_is_tried_three_more_times(spark, scratch):
 
     assert publish_pending(spark, outbox, ledger, send) == 3 and tries == [3] * 4
     assert read_ledger(spark, ledger).count() == 3
+
+
+def test_only_portions_sent_in_part_are_joined_with_the_ledger(spark, scratch, capsys):
+    outbox, ledger = _outbox(spark, scratch, 30)
+    acknowledged = spark.read.parquet(outbox).where("batch_id <= 12 OR batch_id = 25")
+    acknowledged.selectExpr("batch_id", "record_count", "value", "1 AS run").write.parquet(ledger)
+    sent, joined = [], []
+
+    def send(messages):
+        messages.explain()
+        joined.append("Join" in capsys.readouterr().out)
+        sent.append(sorted(r.batch_id for r in messages.collect()))
+
+    assert publish_pending(spark, outbox, ledger, send, portion=10) == 17
+    assert sent == [list(range(13, 23)), [23, 24, *range(26, 31)]]
+    assert joined == [False, True]

@@ -18,6 +18,8 @@ from waterline.functions.timefmt import PUBLISH_TIME_FORMAT, SAMPLE_DATE_FORMAT,
 from waterline.operators.joins import broadcast_if_small
 
 ROW_INDEX = "row_index"
+# Stored messages repeat their field names in every record, which this codec stores in about half the space of Spark's default.
+COMPRESSION = "zstd"
 
 
 def with_stored_order(scan: DataFrame) -> DataFrame:
@@ -136,4 +138,5 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str, retries: in
 
 def write_messages(messages: DataFrame, path: str) -> None:
     """Offline sink: the messages as a Parquet table with a binary ``value``, like a topic dump."""
-    messages.select("batch_id", "record_count", F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(path)
+    rows = messages.select("batch_id", "record_count", F.col("value").cast("binary").alias("value"))
+    rows.write.mode("errorifexists").parquet(path, compression=COMPRESSION)

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterline.operators.batching import COMPRESSION
+
 LEDGER_SCHEMA = "batch_id int, record_count int, value binary, run int"
 PORTION = 100_000
 RETRIES = 3
@@ -52,11 +54,18 @@ def publish_pending(
     messages = spark.read.parquet(outbox)
     done = read_ledger(spark, ledger)
     run = (done.agg(F.max("run")).first()[0] or 0) + 1
-    pending = messages.join(done.select("batch_id"), "batch_id", "left_anti")
+    acknowledged = done.select("batch_id")
+    pending = messages.select("batch_id").join(acknowledged, "batch_id", "left_anti")
     first, last, count = pending.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
-    for start in range(first, last + 1, portion) if count else ():
-        part = pending.where(F.col("batch_id").between(start, start + portion - 1))
+    # Portions of which some batches are acknowledged; only their messages are joined with the ledger.
+    number = F.floor((F.col("batch_id") - first) / portion)
+    begun = {row[0] for row in acknowledged.where(F.col("batch_id") >= first).select(number).distinct().collect()} if count else ()
+    for k, start in enumerate(range(first, last + 1, portion) if count else ()):
+        inside = F.col("batch_id").between(start, start + portion - 1)
+        part = messages.where(inside)
+        if k in begun:
+            part = part.join(acknowledged.where(inside), "batch_id", "left_anti")
         _send(part, send, retries)
-        part.select("batch_id", "record_count", "value", F.lit(run).alias("run")).write.mode("append").parquet(ledger)
+        part.select("batch_id", "record_count", "value", F.lit(run).alias("run")).write.mode("append").parquet(ledger, compression=COMPRESSION)
     log.info("run %d sent %d batches", run, count)
     return count
