@@ -73,3 +73,16 @@ def test_broadcast_needs_both_bounds(spark):
         assert "BroadcastHashJoin" not in plan(facts.join(many, "id"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sites_too_many_to_broadcast_are_joined_without_sorting_the_samples(spark, monkeypatch, capsys):
+    from waterline.operators import enrich, joins
+
+    monkeypatch.setattr(joins, "fits_broadcast", lambda dim: False)
+    samples = spark.range(100).selectExpr("string(id % 7) AS SITE_ID", "id AS sample")
+    sites = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "c"), (None, "d")], "SITE_ID string, SITE_NAME string")
+    joined = enrich.with_sites(samples, sites)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMergeJoin", "Sort")
+    assert joined.count() == 100 + samples.where("SITE_ID = '1'").count()
