@@ -108,3 +108,17 @@ def test_a_message_is_parsed_once(spark, capsys):
     messages(spark, [REC]).select(envelopes.parse_records(F.col("value"))).explain("extended")
     plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
     assert plan.count("cast(value") == 1
+
+
+def test_computed_messages_are_not_computed_to_count_their_partitions(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = messages(spark, [f"[{REC}]"] * 20)
+    envelopes.decode(rows.mapInArrow(count, rows.schema).repartition("offset"), stored=False).schema
+    assert seen.value == 0
+    assert envelopes.decode(rows.mapInArrow(count, rows.schema).repartition("offset"), stored=False).count() == seen.value == 20

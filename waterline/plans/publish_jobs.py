@@ -74,7 +74,7 @@ def envelope_roundtrip(spark: SparkSession, tables_dir: str, batch_size: int = 1
     numbered = batching.with_stored_order(_samples(spark, tables_dir))
     numbered = numbered.withColumn("_message", batching.batch_number(F.col("row_index"), batch_size))
     messages = batching.encode_batches(numbered, batch_col="_message")
-    return envelopes.decode(messages)
+    return envelopes.decode(messages, stored=False)
 
 
 def load_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
