@@ -78,6 +78,24 @@ def test_append_drops_rows_for_closed_windows_and_complete_keeps_them(spark, scr
     assert _counts(chemistry_metrics(archive, distinct=EXACT)) == {10: 3, 11: 1, 12: 2, 15: 1}
 
 
+def test_open_windows_are_kept_in_one_part_per_core(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _write_landing(spark, landing, [["10:10", "12:20"]])
+    messages = spark.readStream.schema(envelopes.ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+    metrics = monitor.stream_metrics(monitor.decode_stream(messages), APPROX)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        closed = monitor.start_closed_windows(metrics, f"{scratch}/closed", f"{scratch}/checkpoint")
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    monitor.await_all([closed])
+    assert closed.lastProgress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    assert _counts(spark.read.parquet(f"{scratch}/closed")) == {10: 1}
+
+
 @pytest.mark.parametrize("files", [LATE_FILES, [["10:10"], ["12:30"], ["10:30"], ["10:40"], ["15:00"]]])
 def test_late_rows_are_those_the_append_metrics_miss(spark, scratch, files):
     landing = os.path.join(scratch, "landing")
