@@ -86,3 +86,22 @@ def test_sites_too_many_to_broadcast_are_joined_without_sorting_the_samples(spar
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMergeJoin", "Sort")
     assert joined.count() == 100 + samples.where("SITE_ID = '1'").count()
+
+
+def test_samples_of_a_single_row_group_are_dealt_to_all_cores(spark, tmp_path):
+    from waterline.operators.enrich import with_methods
+
+    path, split = str(tmp_path / "samples"), "spark.sql.files.maxPartitionBytes"
+    samples = spark.range(4000).selectExpr("concat('P', id % 3) AS PROGRAM_ID", "uuid() AS sample")
+    samples.coalesce(1).write.parquet(path)
+    methods = spark.createDataFrame([("P0", "a"), ("P0", "b"), ("P1", "c"), (None, "d")], "PROGRAM_ID string, METHOD string")
+    before = spark.conf.get(split)
+    spark.conf.set(split, "8192")
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() >= 8 and stored.select(F.spark_partition_id()).distinct().count() == 1
+        tasks = with_methods(stored, methods).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(split, before)
+    assert sum(row["count"] for row in tasks) == 4000 + 1334
+    assert len(tasks) >= 4 and max(row["count"] for row in tasks) < 1000
